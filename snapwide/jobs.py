@@ -12,8 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapwide.functions.expressions import day_start_plus
+from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
 from snapwide.plans import positions as P
+from snapwide.plans import reports as R
 from snapwide.plans.sql import SCHEDULED_RUN_TS
 from snapwide.session import default_table_path
 from snapwide.sources.storage import store_result
@@ -58,3 +62,102 @@ def client_position_snapshot_as_written(spark: SparkSession, folder: str) -> Dat
     return store_result(
         snap, default_table_path(spark, "client_position_snapshot_as_written", folder),
         RUN_TS)
+
+
+# ------------------------------------------------------------- reports
+
+def branch_position_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch: clients, fund accounts and position rows."""
+    return R.branch_position_summary(load_sources(spark, folder))
+
+
+def advisor_book_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main advisor: clients, fund accounts and position rows."""
+    return R.advisor_book_summary(load_sources(spark, folder))
+
+
+def staff_team_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active staff member: clients whose teams include them."""
+    return R.staff_team_load(load_sources(spark, folder))
+
+
+def security_holder_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held security code: holding clients and position rows."""
+    return R.security_holder_counts(load_sources(spark, folder))
+
+
+def security_holder_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held security code: estimated holding clients."""
+    return R.security_holder_counts_approx(load_sources(spark, folder))
+
+
+def top_position_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 clients with the most position rows."""
+    return R.top_position_clients(load_sources(spark, folder))
+
+
+def teams_without_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients whose team has no usable login."""
+    return R.teams_without_logins(load_sources(spark, folder))
+
+
+def repeated_team_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Team members listed more than once for a client."""
+    return R.repeated_team_members(load_sources(spark, folder))
+
+
+def position_join_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after each join stage of the position build."""
+    return R.position_join_funnel(load_sources(spark, folder))
+
+
+def dropped_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered clients without position rows, with the stage that drops them."""
+    return R.dropped_clients(load_sources(spark, folder))
+
+
+def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated contact or status rows that would fail the build."""
+    return R.duplicate_lookup_keys(load_sources(spark, folder))
+
+
+def team_string_width_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Team strings wider than their column."""
+    return R.team_string_width_check(load_sources(spark, folder))
+
+
+def inactive_main_advisors(spark: SparkSession, folder: str) -> DataFrame:
+    """Positioned clients whose main advisor has left."""
+    return R.inactive_main_advisors(load_sources(spark, folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference values without a target row."""
+    return R.orphan_references(load_sources(spark, folder))
+
+
+def one_contact_per_client(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole contact row per client."""
+    return R.one_contact_per_client(load_sources(spark, folder))
+
+
+def account_index_due_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's opening day start plus the job's 1.175-day interval."""
+    accounts = load_sources(spark, folder).fund_accounts
+    return accounts.select("fund_account", "open_date",
+                           day_start_plus("open_date", 1.175).alias("due_time"))
+
+
+def holdings_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free ids, chunks and lanes over the whole holdings table."""
+    holdings = load_sources(spark, folder).holdings
+    numbered = assign_row_ids(holdings, holdings.columns, "row_id")
+    return assign_lanes(assign_chunks(numbered, "row_id", 10_000, "batch_sub_id"),
+                        "batch_sub_id", 8, "batch_id")
+
+
+def batch_chunk_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per load chunk of the snapshot, with each chunk's lane."""
+    snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)
+    return snap.groupBy("batch_sub_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("row_count"))

@@ -25,3 +25,9 @@ def snapshot_sql(run_ts: str = SCHEDULED_RUN_TS, chunk_size: int = 10_000,
         position_base_join=load("position_base_join"),
         service_team_rollup=load("service_team_rollup"),
         run_ts=run_ts, chunk_size=chunk_size, lanes=lanes, lane_expr=lane)
+
+
+def render(name: str) -> str:
+    """``<name>.sql`` with the shared building blocks substituted."""
+    return load(name).format(position_base_join=load("position_base_join"),
+                             service_team_rollup=load("service_team_rollup"))

@@ -1,0 +1,12 @@
+-- Holdings numbered 1..N in the order of all columns, chunked and laned.
+WITH n AS (SELECT h.client_id, h.fund_account, NULLIF(h.exchange_type, '') AS exchange_type,
+                  NULLIF(h.stock_account, '') AS stock_account, NULLIF(h.stock_code, '') AS stock_code,
+                  h.current_amount, h.market_value, h.init_date, h.update_time
+           FROM holdings h),
+r AS (SELECT n.*, row_number() OVER (ORDER BY client_id NULLS FIRST, fund_account NULLS FIRST,
+             exchange_type NULLS FIRST, stock_account NULLS FIRST, stock_code NULLS FIRST,
+             current_amount NULLS FIRST, market_value NULLS FIRST, init_date NULLS FIRST,
+             update_time NULLS FIRST) AS row_id FROM n)
+SELECT r.*, CAST(ceil(row_id / 10000) AS BIGINT) AS batch_sub_id,
+       CAST(ceil(row_id / 10000) AS BIGINT) % 8 + 1 AS batch_id
+FROM r
