@@ -18,9 +18,11 @@ from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
 from snapwide.plans import positions as P
 from snapwide.plans import reports as R
+from snapwide.plans import tables as T
+from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
-from snapwide.session import default_table_path
-from snapwide.sources.storage import store_result
+from snapwide.session import checkpoint_root, default_table_path, source_tag
+from snapwide.sources.storage import read_current, store_result
 from snapwide.sources.tables import load_sources
 
 RUN_TS = dt.datetime.fromisoformat(SCHEDULED_RUN_TS)
@@ -161,3 +163,57 @@ def batch_chunk_sizes(spark: SparkSession, folder: str) -> DataFrame:
     snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)
     return snap.groupBy("batch_sub_id", "batch_id").agg(
         F.count(F.lit(1)).alias("row_count"))
+
+
+# ---------------------------------------------------------- table jobs
+
+def refresh_client_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily full rebuild as a new version; returns what readers now see."""
+    root = default_table_path(spark, "client_positions", folder)
+    T.refresh_snapshot(spark, load_sources(spark, folder), root, RUN_TS)
+    return T.current_snapshot(spark, root)
+
+
+def cluster_positions_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Store positions and teams bucketed by client; return the positions."""
+    root = default_table_path(spark, "client_positions_clustered", folder)
+    positions, _ = T.cluster_positions(spark, load_sources(spark, folder), root, RUN_TS)
+    return positions
+
+
+def export_position_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the snapshot one folder per lane; report rows and chunks per lane."""
+    root = default_table_path(spark, "position_lanes", folder)
+    snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)
+    path = T.export_lanes(snap, root, RUN_TS)
+    return T.lane_report(spark.read.parquet(path))
+
+
+def update_team_strings(spark: SparkSession, positions_path: str, folder: str) -> DataFrame:
+    """Reset the team strings of the position table stored at
+    ``positions_path``; store and return the result as a new snapshot."""
+    positions = spark.read.parquet(positions_path)
+    updated = T.refresh_team_strings(positions, load_sources(spark, folder))
+    return store_result(updated, default_table_path(spark, "client_positions_team_update",
+                                                    folder))
+
+
+# ------------------------------------------------------------- streams
+
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    root = default_table_path(spark, name, folder)
+    return root, f"{checkpoint_root(spark)}/snapwide-streams/{name}/{source_tag(folder)}"
+
+
+def stream_position_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream holdings into position rows; return the appended table."""
+    out, ck = _stream_paths(spark, "stream_position_rows", folder)
+    S.start_position_rows(spark, load_sources(spark, folder), folder, out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_service_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream relations into per-client team strings; return the team table."""
+    root, ck = _stream_paths(spark, "stream_service_teams", folder)
+    S.start_service_teams(spark, load_sources(spark, folder), folder, root, ck)
+    return read_current(spark, root)

@@ -84,22 +84,26 @@ def active_team_relations(src: SourceTables,
                   hot=_hot(src.service_relations, "user_id", settings))
 
 
-def team_strings(pairs: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+def team_strings(pairs: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS,
+                 precount: bool = True) -> DataFrame:
     """Per client, ``|``-wrapped lists of member ids, logins and names.
 
-    Repeated pairs are first counted per (client, member), a map-side
-    combined aggregate, so each client's group holds one row per distinct
-    member. Elements are ordered by user id (numerically), NULL and empty
-    logins and names are skipped, and values are neither trimmed nor
-    escaped."""
-    members = pairs.groupBy("client_id", "user_id", "login_id", "user_name").agg(
-        F.count(F.lit(1)).alias("_copies"))
+    With ``precount`` repeated pairs are first counted per (client, member),
+    a map-side combined aggregate, so each client's group holds one row per
+    distinct member. (A stream keeps one aggregation and skips it.)
+    Elements are ordered by user id (numerically), NULL and empty logins and
+    names are skipped, and values are neither trimmed nor escaped."""
+    values = {"user_id_str": F.col("user_id"), "login_id_str": F.col("login_id"),
+              "user_name_str": F.col("user_name")}
     sep = settings.separator
-    teams = group_listagg(
-        members, ["client_id"],
-        {"user_id_str": F.col("user_id"), "login_id_str": F.col("login_id"),
-         "user_name_str": F.col("user_name")},
-        sep=sep, order_by=["user_id"], wrap=sep, repeat_col="_copies")
+    if precount:
+        members = pairs.groupBy("client_id", "user_id", "login_id", "user_name").agg(
+            F.count(F.lit(1)).alias("_copies"))
+        teams = group_listagg(members, ["client_id"], values, sep=sep,
+                              order_by=["user_id"], wrap=sep, repeat_col="_copies")
+    else:
+        teams = group_listagg(pairs, ["client_id"], values, sep=sep,
+                              order_by=["user_id"], wrap=sep)
     return conform(teams, TEAM_SCHEMA)
 
 

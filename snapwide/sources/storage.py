@@ -25,6 +25,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("run_ts", T.TimestampNTZType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("batch_epoch", T.LongType(), True),
 ])
 
 
@@ -71,27 +72,44 @@ def new_version_path(root: str, run_ts: dt.datetime | None = None) -> str:
 
 
 def publish_version(spark: SparkSession, root: str, path: str,
-                    run_ts: dt.datetime | None = None) -> None:
-    """Make the completely written ``path`` the current version of ``root``."""
+                    run_ts: dt.datetime | None = None,
+                    batch_epoch: int | None = None) -> None:
+    """Make the completely written ``path`` the current version of ``root``.
+    ``batch_epoch`` records the stream micro-batch that produced it."""
     entry = spark.createDataFrame(
-        [(path.rstrip("/").rsplit("/", 1)[-1], path, run_ts, dt.datetime.now())],
+        [(path.rstrip("/").rsplit("/", 1)[-1], path, run_ts, dt.datetime.now(),
+          batch_epoch)],
         _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSION_LOG}")
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest published version of ``root``, if any."""
+def _version_log(spark: SparkSession, root: str) -> DataFrame | None:
     log_path = f"{root.rstrip('/')}/{VERSION_LOG}"
     try:
         log = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-        newest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-    except Exception as err:  # no version log yet
+        log.limit(1).collect()
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+    return log
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest published version of ``root``, if any."""
+    log = _version_log(spark, root)
+    if log is None:
+        return None
+    newest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     return None if newest is None else newest["path"]
 
 
+def published_epoch(spark: SparkSession, root: str, batch_epoch: int) -> bool:
+    """Whether micro-batch ``batch_epoch`` already published a version."""
+    log = _version_log(spark, root)
+    return log is not None and log.where(F.col("batch_epoch") == batch_epoch).limit(1).count() > 0
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version of the table at ``root``."""
     path = current_version(spark, root)
@@ -101,7 +119,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
-                  partition_by: Sequence[str] = ()) -> str:
+                  partition_by: Sequence[str] = (), batch_epoch: int | None = None) -> str:
     """Write ``df`` as a new version of ``root`` and publish it.
 
     The data write must complete (its job commit) before the version is
@@ -112,7 +130,7 @@ def write_version(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    publish_version(df.sparkSession, root, path, run_ts)
+    publish_version(df.sparkSession, root, path, run_ts, batch_epoch)
     return path
 
 
