@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
+from snapwide.plans import incremental as I
 from snapwide.plans import positions as P
 from snapwide.plans import reports as R
 from snapwide.plans import tables as T
@@ -217,3 +218,9 @@ def stream_service_teams(spark: SparkSession, folder: str) -> DataFrame:
     root, ck = _stream_paths(spark, "stream_service_teams", folder)
     S.start_service_teams(spark, load_sources(spark, folder), folder, root, ck)
     return read_current(spark, root)
+
+
+def search_index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON search document per snapshot row, with its id and lane."""
+    snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)
+    return I.search_documents(snap)

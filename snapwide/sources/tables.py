@@ -79,15 +79,14 @@ def read_source_stream(spark: SparkSession, folder: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one source table as a stream of new files.
 
-    The file source watches ``folder`` and picks the files of this table by
-    name, so new files named ``<name>.parquet`` or placed in a
-    ``<name>.parquet`` folder are taken up as they arrive.
+    The file source watches ``folder`` and picks this table's files by
+    name: ``<name>.parquet`` and, as they arrive, ``<name>-<part>.parquet``.
     """
     schema = SOURCE_SCHEMAS[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = (reader.option("pathGlobFilter", f"{name}.parquet")
+    raw = (reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
            .option("recursiveFileLookup", "false")
            .parquet(folder.rstrip("/")))
     return _normalise(raw, schema)
