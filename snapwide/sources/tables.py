@@ -64,14 +64,20 @@ def _normalise(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of source table ``name`` inside ``folder``."""
+    """Path of source table ``name``'s main file inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_files(name: str) -> str:
+    """File-name pattern of a table: ``<name>.parquet`` plus the files added
+    later as ``<name>-<part>.parquet``."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one source table (one Parquet file or folder per table)."""
+    """Scan one source table: its main file (or folder) and any added parts."""
     schema = SOURCE_SCHEMAS[name]
-    raw = spark.read.parquet(table_path(folder, name))
+    raw = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{table_files(name)}")
     return _normalise(raw.select(*schema.fieldNames()), schema)
 
 
@@ -86,7 +92,7 @@ def read_source_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = (reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    raw = (reader.option("pathGlobFilter", table_files(name))
            .option("recursiveFileLookup", "false")
            .parquet(folder.rstrip("/")))
     return _normalise(raw, schema)
