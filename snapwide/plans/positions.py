@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from snapwide.functions.expressions import enforce_width, guard_single
 from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
-from snapwide.operators.relational import enrich, filter_codes, group_listagg
+from snapwide.operators.relational import enrich, group_listagg
 from snapwide.operators.schema import (BASE_COLUMNS, BASE_SCHEMA, POSITION_SCHEMA,
                                        TEAM_COLUMNS, TEAM_SCHEMA, TEAM_STRING_BYTES,
                                        conform)
@@ -73,12 +73,9 @@ def active_team_relations(src: SourceTables,
     """Team-member relations paired with their active staff record:
     ``client_id, user_id, login_id, user_name``. Repeated relation rows
     repeat; unknown staff, other codes and padded codes drop out."""
-    relations = filter_codes(src.service_relations.select("client_id", "user_id",
-                                                          "user_relatype"),
-                             {"user_relatype": settings.member_code})
-    staff = filter_codes(src.staff.select("user_id", "login_id", "user_name",
-                                          "rec_status"),
-                         {"rec_status": settings.active_code})
+    relations = src.coded("service_relations", {"user_relatype": settings.member_code})
+    staff = src.coded("staff", {"rec_status": settings.active_code}).select(
+        "user_id", "login_id", "user_name")
     return enrich(relations.select("client_id", "user_id"), staff, "user_id",
                   "user_id", {"login_id": "login_id", "user_name": "user_name"},
                   hot=_hot(src.service_relations, "user_id", settings))

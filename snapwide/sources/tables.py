@@ -8,7 +8,8 @@ an empty text value. Other text, blanks included, is kept exactly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _normalise(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
@@ -74,11 +79,17 @@ def table_files(name: str) -> str:
     return f"{{{name}.parquet,{name}-*.parquet}}"
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one source table: its main file (or folder) and any added parts."""
+def scan_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored rows of one source table, declared columns only, before
+    empty strings are read as NULL."""
     schema = SOURCE_SCHEMAS[name]
     raw = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{table_files(name)}")
-    return _normalise(raw.select(*schema.fieldNames()), schema)
+    return _declared(raw, schema)
+
+
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one source table: its main file (or folder) and any added parts."""
+    return _normalise(scan_source(spark, folder, name), SOURCE_SCHEMAS[name])
 
 
 def read_source_stream(spark: SparkSession, folder: str, name: str,
@@ -112,15 +123,34 @@ class SourceTables:
     holdings: DataFrame
     securities: DataFrame
     service_relations: DataFrame
+    raw: Mapping[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
+
+    def coded(self, name: str, codes: Mapping[str, str]) -> DataFrame:
+        """Table ``name`` restricted to rows whose columns equal the given
+        codes exactly. For a non-empty code, testing the stored value is the
+        same as testing it after empty strings became NULL, so the test is
+        applied before that step and reaches the Parquet scan."""
+        test = None
+        for col, code in codes.items():
+            term = F.col(col) == F.lit(code)
+            test = term if test is None else test & term
+        raw = self.raw.get(name)
+        if test is None:
+            return getattr(self, name)
+        if raw is not None and all(code != "" for code in codes.values()):
+            return _normalise(raw.where(test), SOURCE_SCHEMAS[name])
+        return getattr(self, name).where(test)
 
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """A copy with some tables swapped (for example a streamed one)."""
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
+        current = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "raw"}
         current.update(tables)
-        return SourceTables(**current)
+        raw = {k: v for k, v in self.raw.items() if k not in tables}
+        return SourceTables(**current, raw=raw)
 
 
 def load_sources(spark: SparkSession, folder: str) -> SourceTables:
     """Lazily scan all ten source tables from ``folder``."""
-    return SourceTables(**{name: read_source(spark, folder, name)
-                           for name in SOURCE_SCHEMAS})
+    raw = {name: scan_source(spark, folder, name) for name in SOURCE_SCHEMAS}
+    return SourceTables(**{name: _normalise(df, SOURCE_SCHEMAS[name])
+                           for name, df in raw.items()}, raw=raw)

@@ -63,8 +63,8 @@ def _stream_pairs(spark: SparkSession, src: SourceTables, folder: str,
     relations = filter_codes(read_source_stream(spark, folder, "service_relations")
                              .select("client_id", "user_id", "user_relatype"),
                              {"user_relatype": settings.member_code})
-    staff = filter_codes(src.staff.select("user_id", "login_id", "user_name", "rec_status"),
-                         {"rec_status": settings.active_code})
+    staff = src.coded("staff", {"rec_status": settings.active_code}).select(
+        "user_id", "login_id", "user_name")
     return enrich(relations.select("client_id", "user_id"), staff, "user_id", "user_id",
                   {"login_id": "login_id", "user_name": "user_name"})
 
