@@ -22,7 +22,8 @@ from snapwide.plans import reports as R
 from snapwide.plans import tables as T
 from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
-from snapwide.session import checkpoint_root, default_table_path, source_tag
+from snapwide.operators.schema import BASE_SCHEMA
+from snapwide.session import default_table_path
 from snapwide.sources.storage import read_current, store_result
 from snapwide.sources.tables import load_sources
 
@@ -59,7 +60,7 @@ def client_position_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_position_snapshot_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The build with the original statement's NULL lanes."""
+    """The build with every load lane left NULL (``batch_mode="as_written"``)."""
     snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS,
                                       batch_mode="as_written")
     return store_result(
@@ -201,21 +202,24 @@ def update_team_strings(spark: SparkSession, positions_path: str, folder: str) -
 
 # ------------------------------------------------------------- streams
 
-def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+def stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    """Output root of a stream and its checkpoint, kept side by side so a
+    stream only ever resumes against its own output."""
     root = default_table_path(spark, name, folder)
-    return root, f"{checkpoint_root(spark)}/snapwide-streams/{name}/{source_tag(folder)}"
+    return root, f"{root}/{S.STREAM_CHECKPOINT}"
 
 
 def stream_position_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream holdings into position rows; return the appended table."""
-    out, ck = _stream_paths(spark, "stream_position_rows", folder)
+    root, ck = stream_paths(spark, "stream_position_rows", folder)
+    out = f"{root}/rows"
     S.start_position_rows(spark, load_sources(spark, folder), folder, out, ck)
-    return spark.read.parquet(out)
+    return spark.read.schema(BASE_SCHEMA).parquet(out)
 
 
 def stream_service_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Stream relations into per-client team strings; return the team table."""
-    root, ck = _stream_paths(spark, "stream_service_teams", folder)
+    root, ck = stream_paths(spark, "stream_service_teams", folder)
     S.start_service_teams(spark, load_sources(spark, folder), folder, root, ck)
     return read_current(spark, root)
 

@@ -26,17 +26,18 @@ class SkewSettings:
     """When a key counts as hot and how far its rows are spread.
 
     ``min_rows``: a key with at least this many rows on the counted table is
-    hot. ``rows_per_split``: target rows of a hot key per salted sub-key.
-    ``max_keys``: at most this many hot keys are handled (the heaviest); the
-    hot-key table is broadcast, so this bounds its size. ``max_splits``:
-    upper bound of sub-keys per key, which bounds the copies of the other
-    side.
+    hot. ``rows_per_split``: target rows of a hot key per salted sub-key, so
+    a key holding a third of a 100-billion-row table still lands in pieces
+    of this size. ``max_keys``: at most this many hot keys are handled (the
+    heaviest); the hot-key table is broadcast, so this bounds its size.
+    ``max_splits``: upper bound of sub-keys per key. The copied side is a
+    lookup with a few rows per key, so even the bound costs little.
     """
 
-    min_rows: int = 200_000
-    rows_per_split: int = 100_000
+    min_rows: int = 500_000
+    rows_per_split: int = 500_000
     max_keys: int = 10_000
-    max_splits: int = 1024
+    max_splits: int = 100_000
 
 
 def hot_keys(df: DataFrame, key: str, settings: SkewSettings) -> DataFrame:

@@ -232,8 +232,9 @@ def widen_positions(numbered: DataFrame, run_ts: dt.datetime | Column | None,
     to the 60-column table: chunks, lanes, audit stamp, NULL placeholders.
 
     ``batch_mode="derived"`` deals chunks into lanes. ``"as_written"``
-    reproduces the original statement, whose lane expression read the chunk
-    column before it was assigned and so left every lane NULL."""
+    evaluates the lane from the chunk column as it stood before this update,
+    when it was still NULL, so every lane is NULL: the layout some existing
+    loaders expect."""
     if batch_mode not in ("derived", "as_written"):
         raise ValueError(f"batch_mode must be 'derived' or 'as_written', not {batch_mode!r}")
     df = assign_chunks(numbered, "elasticsearch_id", settings.chunk_size, "batch_sub_id")

@@ -25,6 +25,9 @@ from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
 from snapwide.sources.storage import current_version, published_epoch, write_version
 from snapwide.sources.tables import SourceTables, read_source_stream
 
+# Name of a stream's checkpoint folder inside its output root.
+STREAM_CHECKPOINT = "_stream_checkpoint"
+
 
 def _streaming(settings: BuildSettings) -> BuildSettings:
     return dataclasses.replace(settings, skew=None)
