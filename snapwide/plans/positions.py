@@ -8,9 +8,11 @@ client's service team.
 Plan shape. Every lookup keyed by client (accounts, contact, advisor,
 status, team) is joined first, so these joins share one hash partitioning on
 ``client_id`` and only the lookup sides are shuffled. Branch and advisor
-names follow. The holdings fan-out, which multiplies rows, comes last, then
-the security names. All joins are inner equi-joins; NULL keys never match
-and nothing is de-duplicated. Keys that carry a large share of rows (the
+names follow. Security names are joined to the narrow holdings rows, and the
+fan-out of holdings over a client's accounts, which multiplies rows, comes
+last, so the wide rows are never shuffled before numbering. All joins are
+inner equi-joins (inner joins commute, so the order does not change the
+result); NULL keys never match and nothing is de-duplicated. Keys that carry a large share of rows (the
 omnibus client, the shared service desk, a big branch, popular securities)
 are split by :mod:`snapwide.operators.skew`, so no task receives one key's
 whole share. Small dimension tables are broadcast by Spark's size-checked
@@ -196,31 +198,45 @@ def client_account_profile(src: SourceTables,
 
 # ------------------------------------------------------------ positions
 
-def join_holdings(profile: DataFrame, src: SourceTables,
-                  settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Stage 7: every holding of the client, whatever its fund account;
-    ``stock_code`` becomes ``product_code``. a accounts and h holdings give
-    a x h rows. The omnibus client's holdings are spread over sub-keys."""
-    return enrich(profile, src.holdings, "client_id", "client_id",
-                  {"product_code": "stock_code"},
-                  hot=_hot(src.holdings, "client_id", settings), spread="right")
-
-
-def join_securities(positions: DataFrame, src: SourceTables,
+def listed_holdings(src: SourceTables,
                     settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Stage 8: the security name by exact code; a code listed on two
-    markets matches twice."""
-    return enrich(positions, src.securities, "product_code", "stock_code",
+    """Holdings rows whose code is on the security master, with its name:
+    ``client_id, product_code, product_name``. A code listed on two markets
+    matches twice; a code with a trailing blank matches nothing.
+
+    Joined on the narrow holdings rows, before the fan-out over accounts, so
+    the wide position rows never need a shuffle by code. Popular codes are
+    spread over sub-keys."""
+    held = src.holdings.select("client_id", F.col("stock_code").alias("product_code"))
+    return enrich(held, src.securities, "product_code", "stock_code",
                   {"product_name": "stock_name"},
                   hot=_hot(src.holdings, "stock_code", settings), spread="left")
 
 
+def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
+                  settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The fan-out: every listed holding of the client, whatever its fund
+    account, so a accounts and h holdings give a x h rows. The omnibus
+    client's holdings are spread over sub-keys and its few account rows
+    copied to each."""
+    right = listed.select(F.col("client_id").alias("_holder"), "product_code",
+                          "product_name")
+    return equi_join(profile, right, "client_id", "_holder",
+                     hot=_hot(src.holdings, "client_id", settings),
+                     spread="right").drop("_holder")
+
+
+def position_rows(profile: DataFrame, src: SourceTables,
+                  settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Client-level rows joined with their listed holdings (stages 7-8)."""
+    return join_holdings(profile, listed_holdings(src, settings), src, settings)
+
+
 def position_base_join(src: SourceTables,
                        settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The 17 joined position columns, repeats kept."""
-    rows = join_securities(join_holdings(client_level_stages(src, settings), src,
-                                         settings), src, settings)
-    return conform(rows, BASE_SCHEMA)
+    return conform(position_rows(client_level_stages(src, settings), src, settings),
+                   BASE_SCHEMA)
 
 
 # ------------------------------------------------------------- snapshot
@@ -254,7 +270,7 @@ def guarded_positions(src: SourceTables, settings: BuildSettings = DEFAULT_SETTI
     so repeats of clients without positions pass."""
     teams = service_team_rollup(src, settings)
     profile = client_level_stages(src, settings, strict=True, teams=teams)
-    rows = join_securities(join_holdings(profile, src, settings), src, settings)
+    rows = position_rows(profile, src, settings)
     width = settings.team_string_bytes
     checks = {
         "client_email": guard_single("client_email", INFO_ROWS, "client_info"),

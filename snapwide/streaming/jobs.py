@@ -20,8 +20,7 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import BASE_SCHEMA, TEAM_COLUMNS, TEAM_SCHEMA, conform
 from snapwide.operators.relational import enrich, filter_codes
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
-                                      client_level_stages, join_holdings,
-                                      join_securities, team_strings)
+                                      client_level_stages, position_rows, team_strings)
 from snapwide.sources.storage import current_version, published_epoch, write_version
 from snapwide.sources.tables import SourceTables, read_source_stream
 
@@ -53,8 +52,7 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
     holdings = read_source_stream(spark, folder, "holdings")
     profile = client_level_stages(src, settings)
     streamed = src.replace(holdings=holdings)
-    rows = conform(join_securities(join_holdings(profile, streamed, stream_settings),
-                                   streamed, stream_settings), BASE_SCHEMA)
+    rows = conform(position_rows(profile, streamed, stream_settings), BASE_SCHEMA)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))
     writer = writer.trigger(availableNow=True) if once else writer
