@@ -14,6 +14,7 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import TEAM_COLUMNS
 from snapwide.operators.skew import hot_keys
 from snapwide.operators.updates import update_tuple_lookup
+from snapwide.plans.incremental import incremental_snapshot
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_position_snapshot, service_team_rollup)
 from snapwide.sources.storage import (cluster_by_key, new_version_path, read_current,
@@ -113,3 +114,16 @@ def refresh_team_strings(positions: DataFrame, src: SourceTables,
     updated = update_tuple_lookup(positions, teams, "client_id", TEAM_COLUMNS, hot=hot)
     width = settings.team_string_bytes
     return updated.withColumns({c: enforce_width(c, width, c) for c in TEAM_COLUMNS})
+
+
+def refresh_changed_clients(spark: SparkSession, src: SourceTables, root: str,
+                            since: dt.datetime, run_ts: dt.datetime | None = None,
+                            settings: BuildSettings = DEFAULT_SETTINGS) -> str:
+    """Publish a new version of the refreshed table at ``root`` in which
+    only clients with source rows written at or after ``since`` are rebuilt
+    (see :func:`snapwide.plans.incremental.incremental_snapshot`). ``root``
+    must already hold a published version."""
+    ts = run_ts or run_instant(spark)
+    stored = read_current(spark, root)
+    merged = incremental_snapshot(stored, src, since, ts, settings)
+    return write_version(merged, root, ts)

@@ -84,3 +84,30 @@ def test_lane_export_and_team_update(spark, scratch_dir):
     stale = snap.withColumn("user_id_str", snap.client_id.cast("string"))
     updated = T.refresh_team_strings(stale, src, settings)
     assert _rows(updated) == _rows(snap)
+
+
+def test_create_copy_and_drop(spark, scratch_dir):
+    from snapwide.sources.storage import copy_table, create_table_as, drop_staging
+    first = create_table_as(spark.range(4), f"{scratch_dir}/a")
+    assert first.count() == 4
+    with pytest.raises(Exception):
+        create_table_as(spark.range(4), f"{scratch_dir}/a")
+    assert copy_table(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").count() == 4
+    first.createOrReplaceTempView("stage_a")
+    drop_staging(spark, "stage_a")
+    assert "stage_a" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_refresh_changed_clients(spark, scratch_dir):
+    root = f"{scratch_dir}/positions"
+    rows = golden_rows()
+    T.refresh_snapshot(spark, make_sources(spark, rows), root, RUN)
+    changed = copy.deepcopy(rows)
+    later = dt.datetime(2027, 1, 9, 8, 0)
+    changed["holdings"].append({"client_id": 2, "fund_account": 201, "exchange_type": "1",
+                                "stock_account": "A000000002", "stock_code": "B",
+                                "init_date": later, "update_time": later})
+    src = make_sources(spark, changed)
+    T.refresh_changed_clients(spark, src, root, since=later, run_ts=RUN)
+    full = P.client_position_snapshot(src, RUN, P.BuildSettings(skew=None))
+    assert _rows(T.current_snapshot(spark, root)) == _rows(full)
