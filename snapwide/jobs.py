@@ -22,9 +22,9 @@ from snapwide.plans import reports as R
 from snapwide.plans import tables as T
 from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
-from snapwide.operators.schema import BASE_SCHEMA
+from snapwide.operators.schema import BASE_SCHEMA, TEAM_SCHEMA
 from snapwide.session import default_table_path
-from snapwide.sources.storage import read_current, store_result
+from snapwide.sources.storage import read_bucketed, store_result
 from snapwide.sources.tables import load_sources
 
 RUN_TS = dt.datetime.fromisoformat(SCHEDULED_RUN_TS)
@@ -221,7 +221,7 @@ def stream_service_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Stream relations into per-client team strings; return the team table."""
     root, ck = stream_paths(spark, "stream_service_teams", folder)
     S.start_service_teams(spark, load_sources(spark, folder), folder, root, ck)
-    return read_current(spark, root)
+    return read_bucketed(spark, root, TEAM_SCHEMA)
 
 
 def search_index_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,28 +53,24 @@ def hot_keys(df: DataFrame, key: str, settings: SkewSettings) -> DataFrame:
     return heaviest.select(HOT_KEY, splits.alias(HOT_SPLITS))
 
 
-def _with_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    joined = df.join(F.broadcast(hot), df[key] == hot[HOT_KEY], "left")
-    return joined.drop(HOT_KEY)
+def _hot_split_count(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return df.join(F.broadcast(hot), F.col(key) == F.col(HOT_KEY), "left")
 
 
-def salt_rows(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``_salt``: 0 for ordinary keys, a row hash modulo the key's
-    split count for hot keys. Exact repeats share a salt, which is harmless."""
+def salt_rows(df: DataFrame, key: str, hot: DataFrame, salt: str = SALT) -> DataFrame:
+    """Add ``salt``: 0 for ordinary keys, a row hash modulo the key's split
+    count for hot keys. Exact repeats share a salt, which is harmless."""
     cols = [F.col(c) for c in df.columns]
     spread = F.pmod(F.xxhash64(*cols), F.col(HOT_SPLITS))
-    return (_with_hot(df, key, hot)
-            .withColumn(SALT, F.when(F.col(HOT_SPLITS) > 1, spread)
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop(HOT_SPLITS))
+    value = F.when(F.col(HOT_SPLITS) > 1, spread).otherwise(F.lit(0)).cast("int")
+    return _hot_split_count(df, key, hot).select(*cols, value.alias(salt))
 
 
-def copy_rows(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``_salt``, copying each row of a hot key once per sub-key."""
+def copy_rows(df: DataFrame, key: str, hot: DataFrame, salt: str = SALT) -> DataFrame:
+    """Add ``salt``, copying each row of a hot key once per sub-key."""
     last = F.coalesce(F.col(HOT_SPLITS), F.lit(1)) - F.lit(1)
-    return (_with_hot(df, key, hot)
-            .withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
-            .drop(HOT_SPLITS))
+    return _hot_split_count(df, key, hot).select(
+        *[F.col(c) for c in df.columns], F.explode(F.sequence(F.lit(0), last)).alias(salt))
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -99,15 +95,13 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if right_key in left.columns:
         rkey = "_right_key"
         right = right.withColumnRenamed(right_key, rkey)
+    right_cols = [c for c in right.columns if c != rkey or rkey == right_key]
+    out = [F.col(c) for c in left.columns + right_cols]
     if hot is None:
-        joined = left.join(right, F.col(left_key) == F.col(rkey), how)
+        return left.join(right, F.col(left_key) == F.col(rkey), how).select(*out)
+    if spread == "left":
+        lhs, rhs = salt_rows(left, left_key, hot), copy_rows(right, rkey, hot, "_salt_right")
     else:
-        if spread == "left":
-            lhs, rhs = salt_rows(left, left_key, hot), copy_rows(right, rkey, hot)
-        else:
-            lhs, rhs = copy_rows(left, left_key, hot), salt_rows(right, rkey, hot)
-        rhs = rhs.withColumnRenamed(SALT, "_salt_right")
-        cond = ((F.col(left_key) == F.col(rkey))
-                & (F.col(SALT) == F.col("_salt_right")))
-        joined = lhs.join(rhs, cond, how).drop(SALT, "_salt_right")
-    return joined.drop(rkey) if rkey != right_key else joined
+        lhs, rhs = copy_rows(left, left_key, hot), salt_rows(right, rkey, hot, "_salt_right")
+    cond = (F.col(left_key) == F.col(rkey)) & (F.col(SALT) == F.col("_salt_right"))
+    return lhs.join(rhs, cond, how).select(*out)

@@ -138,3 +138,88 @@ def store_result(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as a new published version and return it read back."""
     return df.sparkSession.read.parquet(write_version(df, root, run_ts, partition_by))
+
+
+# ------------------------------------------------------- bucketed versions
+#
+# A bucketed versioned table splits rows by a hash of a key into a fixed
+# number of buckets, and versions each bucket on its own. An update that
+# touches few keys rewrites only their buckets; one append to the bucket
+# log publishes all buckets of an update together.
+
+BUCKET = "_bucket"
+BUCKET_LOG = "_bucket_versions"
+_BUCKET_LOG_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType(), False),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("batch_epoch", T.LongType(), True),
+    T.StructField("version", T.StringType(), False),
+])
+
+
+def bucket_of(key: str, buckets: int):
+    """Bucket number of a row: a hash of ``key`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _bucket_log(spark: SparkSession, root: str) -> DataFrame | None:
+    path = f"{root.rstrip('/')}/{BUCKET_LOG}"
+    try:
+        log = spark.read.schema(_BUCKET_LOG_SCHEMA).parquet(path)
+        log.limit(1).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return log
+
+
+def current_buckets(spark: SparkSession, root: str,
+                    only: list[int] | None = None) -> dict[int, str | None]:
+    """Current path of every bucket (``None`` for an empty bucket). The log
+    holds one row per bucket per update, so this reads a small table."""
+    log = _bucket_log(spark, root)
+    if log is None:
+        return {}
+    if only is not None:
+        log = log.where(F.col("bucket").isin(only))
+    latest = log.groupBy("bucket").agg(
+        F.max_by("path", F.struct("committed_at", "version")).alias("path"))
+    return {r.bucket: r.path for r in latest.collect()}
+
+
+def read_bucketed(spark: SparkSession, root: str, schema: T.StructType,
+                  only: list[int] | None = None) -> DataFrame:
+    """The current rows of a bucketed versioned table (or of some buckets)."""
+    paths = [p for p in current_buckets(spark, root, only).values() if p]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def bucket_epoch_published(spark: SparkSession, root: str, batch_epoch: int) -> bool:
+    """Whether micro-batch ``batch_epoch`` already published its buckets."""
+    log = _bucket_log(spark, root)
+    return log is not None and log.where(F.col("batch_epoch") == batch_epoch).limit(1).count() > 0
+
+
+def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
+                   replace: list[int] | None = None, batch_epoch: int | None = None) -> str:
+    """Write ``df`` as the new content of the buckets in ``replace`` (all
+    buckets when ``None``) and publish them in one step. ``df`` must hold
+    every row those buckets should keep; a listed bucket without rows
+    becomes empty. Returns the version folder."""
+    spark = df.sparkSession
+    path = new_version_path(root)
+    staged = df.withColumn(BUCKET, bucket_of(key, buckets))
+    staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+    written = {r[0] for r in spark.read.parquet(path).select(BUCKET).distinct().collect()}
+    targets = list(range(buckets)) if replace is None else sorted(set(replace))
+    now = dt.datetime.now()
+    version = path.rsplit("/", 1)[-1]
+    entries = [(b, f"{path}/{BUCKET}={b}" if b in written else None, now, batch_epoch, version)
+               for b in targets]
+    (spark.createDataFrame(entries, _BUCKET_LOG_SCHEMA).coalesce(1).write.mode("append")
+     .parquet(f"{root.rstrip('/')}/{BUCKET_LOG}"))
+    return path

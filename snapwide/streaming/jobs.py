@@ -5,7 +5,9 @@ progress (and any aggregation state) in a checkpoint folder, and writes to a
 sink that commits each micro-batch exactly once, so a stopped or failed
 stream resumes where it left off without losing or repeating rows.
 Hot-key salting needs the whole table and is not used on streamed sides;
-micro-batches bound the work per trigger instead.
+micro-batches bound the work per trigger instead. Tables that streams
+update in place are bucketed by client, so a micro-batch rewrites only the
+buckets of the clients it changes.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapwide.functions.expressions import enforce_width
-from snapwide.operators.schema import BASE_SCHEMA, TEAM_COLUMNS, TEAM_SCHEMA, conform
+from snapwide.operators.schema import (BASE_SCHEMA, POSITION_SCHEMA, TEAM_COLUMNS,
+                                       TEAM_SCHEMA, conform)
 from snapwide.operators.relational import enrich, filter_codes
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_level_stages, position_rows, team_strings)
-from snapwide.sources.storage import current_version, published_epoch, write_version
+from snapwide.sources.storage import (BUCKET, bucket_epoch_published, bucket_of,
+                                      read_bucketed, write_bucketed)
 from snapwide.sources.tables import SourceTables, read_source_stream
 
 # Name of a stream's checkpoint folder inside its output root.
@@ -85,25 +89,39 @@ def upsert_by_key(current: DataFrame | None, changes: DataFrame, key: str) -> Da
     return kept.unionByName(changes)
 
 
+def _upsert_buckets(spark: SparkSession, root: str, schema, changes: DataFrame,
+                    apply, epoch: int, buckets: int) -> None:
+    """Rewrite only the buckets of the keys in ``changes`` and publish them
+    under ``epoch``; a replayed epoch is skipped."""
+    if bucket_epoch_published(spark, root, epoch):
+        return
+    keyed = changes.withColumn(BUCKET, bucket_of("client_id", buckets))
+    affected = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    if not affected:
+        return
+    current = read_bucketed(spark, root, schema, only=affected)
+    write_bucketed(apply(current, changes), root, "client_id", buckets,
+                   replace=affected, batch_epoch=epoch)
+
+
 def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
                         table_root: str, checkpoint_path: str,
                         settings: BuildSettings = DEFAULT_SETTINGS,
-                        once: bool = True) -> StreamingQuery:
-    """Keep one row of team strings per client in the versioned table at
-    ``table_root``, upserting the clients each micro-batch changes.
+                        once: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Keep one row of team strings per client in the bucketed versioned
+    table at ``table_root``, upserting the clients each micro-batch changes.
 
     The aggregation emits a client's complete current strings whenever it
-    changes (update mode). Each micro-batch publishes one new table version;
-    a replayed micro-batch finds its version already published and skips."""
+    changes (update mode). Each micro-batch rewrites only the buckets of
+    those clients and publishes them together; a replayed micro-batch finds
+    its buckets already published and skips."""
     teams = _stream_teams(spark, src, folder, settings)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        if published_epoch(spark, table_root, epoch):
-            return
-        path = current_version(spark, table_root)
-        current = spark.read.parquet(path) if path else None
-        write_version(upsert_by_key(current, conform(batch, TEAM_SCHEMA), "client_id"),
-                      table_root, batch_epoch=epoch)
+        changes = conform(batch, TEAM_SCHEMA)
+        _upsert_buckets(spark, table_root, TEAM_SCHEMA, changes,
+                        lambda current, ch: upsert_by_key(current, ch, "client_id"),
+                        epoch, buckets)
 
     writer = (teams.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(upsert))
@@ -125,23 +143,27 @@ def apply_team_changes(positions: DataFrame, changes: DataFrame,
     return joined.withColumns(values).select(*positions.columns)
 
 
+def store_positions_bucketed(positions: DataFrame, root: str, buckets: int = 64) -> str:
+    """Store a position table as a bucketed versioned table by client, the
+    layout :func:`start_team_updates` updates."""
+    return write_bucketed(positions, root, "client_id", buckets)
+
+
 def start_team_updates(spark: SparkSession, src: SourceTables, folder: str,
                        positions_root: str, checkpoint_path: str,
                        settings: BuildSettings = DEFAULT_SETTINGS,
-                       once: bool = True) -> StreamingQuery:
-    """Apply team changes from the relations stream to the stored, versioned
-    position table at ``positions_root``: each micro-batch rewrites the rows
-    of affected clients and publishes a new version."""
+                       once: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Apply team changes from the relations stream to the stored position
+    table at ``positions_root`` (bucketed by client, see
+    :func:`store_positions_bucketed`): each micro-batch rewrites only the
+    buckets holding affected clients and publishes them together."""
     teams = _stream_teams(spark, src, folder, settings)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if published_epoch(spark, positions_root, epoch):
-            return
-        path = current_version(spark, positions_root)
-        if path is None:
-            raise FileNotFoundError(f"no stored position table under {positions_root}")
-        updated = apply_team_changes(spark.read.parquet(path), batch, settings)
-        write_version(updated, positions_root, batch_epoch=epoch)
+        changes = conform(batch, TEAM_SCHEMA)
+        _upsert_buckets(spark, positions_root, POSITION_SCHEMA, changes,
+                        lambda current, ch: apply_team_changes(current, ch, settings),
+                        epoch, buckets)
 
     writer = (teams.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(apply))

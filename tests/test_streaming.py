@@ -9,7 +9,8 @@ import os
 import pyarrow.parquet as pq
 
 from snapwide.plans import positions as P
-from snapwide.sources.storage import read_current
+from snapwide.operators.schema import TEAM_SCHEMA
+from snapwide.sources.storage import read_bucketed
 from snapwide.sources.tables import SOURCE_SCHEMAS, load_sources, table_path
 from snapwide.streaming import jobs as S
 
@@ -60,4 +61,4 @@ def test_team_stream_upserts(spark, data_root, scratch_dir):
     S.start_service_teams(spark, src, folder, root, ck)
     S.start_service_teams(spark, src, folder, root, ck)
     full = load_sources(spark, folder)
-    assert _rows(read_current(spark, root)) == _rows(P.service_team_rollup(full))
+    assert _rows(read_bucketed(spark, root, TEAM_SCHEMA)) == _rows(P.service_team_rollup(full))
