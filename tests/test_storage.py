@@ -111,3 +111,27 @@ def test_refresh_changed_clients(spark, scratch_dir):
     T.refresh_changed_clients(spark, src, root, since=later, run_ts=RUN)
     full = P.client_position_snapshot(src, RUN, P.BuildSettings(skew=None))
     assert _rows(T.current_snapshot(spark, root)) == _rows(full)
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from snapwide.sources.storage import (bucket_epoch_published, current_buckets,
+                                          read_bucketed, write_bucketed)
+    root = f"{scratch_dir}/bucketed"
+    base = spark.range(100).select(F.col("id").alias("client_id"),
+                                   F.lit("old").alias("v"))
+    write_bucketed(base, root, "client_id", 8)
+    before = current_buckets(spark, root)
+    assert len(before) == 8
+    schema = base.schema
+    touched = read_bucketed(spark, root, schema).where("client_id = 7")
+    bucket = touched.select(F.pmod(F.xxhash64("client_id"), F.lit(8))).first()[0]
+    current = read_bucketed(spark, root, schema, only=[bucket])
+    updated = current.withColumn("v", F.when(F.col("client_id") == 7, "new").otherwise(F.col("v")))
+    write_bucketed(updated, root, "client_id", 8, replace=[bucket], batch_epoch=3)
+    after = current_buckets(spark, root)
+    assert {b for b in after if after[b] != before[b]} == {bucket}
+    rows = {r.client_id: r.v for r in read_bucketed(spark, root, schema).collect()}
+    assert len(rows) == 100 and rows[7] == "new" and rows[8] == "old"
+    assert bucket_epoch_published(spark, root, 3)
+    assert not bucket_epoch_published(spark, root, 4)
