@@ -154,3 +154,17 @@ def test_row_ids_on_empty_input(spark):
     out = assign_lanes(assign_chunks(assign_row_ids(df, ["a"], "rid"), "rid", 2), "batch_sub_id", 2)
     assert out.count() == 0
     assert out.columns == ["a", "rid", "batch_sub_id", "batch_id"]
+
+
+def test_row_ids_with_adaptive_ranges(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        data = [(i % 13, f"v{i % 7}") for i in range(3000)]
+        df = spark.createDataFrame(data, "a long, b string").repartition(6)
+        out = assign_row_ids(df, ["a", "b"], "rid")
+        got = sorted((r.rid, (r.a, r.b)) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert [g[0] for g in got] == list(range(1, 3001))
+    assert [g[1] for g in got] == sorted(data)
