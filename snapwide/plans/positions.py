@@ -12,11 +12,11 @@ names follow. Security names are joined to the narrow holdings rows, and the
 fan-out of holdings over a client's accounts, which multiplies rows, comes
 last, so the wide rows are never shuffled before numbering. All joins are
 inner equi-joins (inner joins commute, so the order does not change the
-result); NULL keys never match and nothing is de-duplicated. Keys that carry a large share of rows (the
-omnibus client, the shared service desk, a big branch, popular securities)
-are split by :mod:`snapwide.operators.skew`, so no task receives one key's
-whole share. Small dimension tables are broadcast by Spark's size-checked
-join selection.
+result); NULL keys never match and nothing is de-duplicated. Keys that
+carry a large share of rows (the omnibus client, the shared service desk, a
+big branch, popular securities) are split by :mod:`snapwide.operators.skew`,
+so no task receives one key's whole share. Small dimension tables are
+broadcast by Spark's size-checked join selection.
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ class BuildSettings:
 DEFAULT_SETTINGS = BuildSettings()
 
 
-def _hot(df: DataFrame, key: str, settings: BuildSettings) -> DataFrame | None:
+def hot_table(df: DataFrame, key: str, settings: BuildSettings) -> DataFrame | None:
+    """Hot keys of ``df[key]`` under ``settings.skew``; ``None`` when off."""
     return hot_keys(df, key, settings.skew) if settings.skew else None
 
 
@@ -80,7 +81,7 @@ def active_team_relations(src: SourceTables,
         "user_id", "login_id", "user_name")
     return enrich(relations.select("client_id", "user_id"), staff, "user_id",
                   "user_id", {"login_id": "login_id", "user_name": "user_name"},
-                  hot=_hot(src.service_relations, "user_id", settings))
+                  hot=hot_table(src.service_relations, "user_id", settings))
 
 
 def team_strings(pairs: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS,
@@ -146,7 +147,7 @@ def client_level_stages(src: SourceTables, settings: BuildSettings = DEFAULT_SET
     carry their row count (``_client_info_rows``, ``_client_status_rows``)
     instead of multiplying rows, for the build that must fail on repeats.
     ``teams`` is left-joined on client when given. ``upto`` stops after that
-    stage in the order above, for the join funnel."""
+    stage in the order above, to inspect a prefix of the build."""
     df = client_accounts(src)
     extra: list[str] = []
     if upto >= 2:
@@ -179,12 +180,12 @@ def client_level_stages(src: SourceTables, settings: BuildSettings = DEFAULT_SET
                     {"client_org_name": "organization_name",
                      "main_serv_org_id": "organization_id",
                      "main_serv_org_name": "organization_name"},
-                    hot=_hot(src.fund_accounts, "branch_no", settings))
+                    hot=hot_table(src.fund_accounts, "branch_no", settings))
     if upto >= 5:
         df = enrich(df, src.staff, "main_serv_id", "user_id",
                     {"main_serv_hrid": "login_id", "main_serv_name": "user_name",
                      "main_serv_telephone": "phonecode"},
-                    hot=_hot(src.client_advisor, "main_servuserid", settings))
+                    hot=hot_table(src.client_advisor, "main_servuserid", settings))
     present = [c for c in PROFILE_COLUMNS if c in df.columns]
     return df.select(*present, *extra)
 
@@ -210,7 +211,7 @@ def listed_holdings(src: SourceTables,
     held = src.holdings.select("client_id", F.col("stock_code").alias("product_code"))
     return enrich(held, src.securities, "product_code", "stock_code",
                   {"product_name": "stock_name"},
-                  hot=_hot(src.holdings, "stock_code", settings), spread="left")
+                  hot=hot_table(src.holdings, "stock_code", settings), spread="left")
 
 
 def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
@@ -222,7 +223,7 @@ def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
     right = listed.select(F.col("client_id").alias("_holder"), "product_code",
                           "product_name")
     return equi_join(profile, right, "client_id", "_holder",
-                     hot=_hot(src.holdings, "client_id", settings),
+                     hot=hot_table(src.holdings, "client_id", settings),
                      spread="right").drop("_holder")
 
 

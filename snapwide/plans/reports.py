@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapwide.operators.relational import enrich, first_per_key
 from snapwide.operators.skew import equi_join
-from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings, _hot,
+from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings, hot_table,
                                       active_team_relations, client_accounts,
                                       client_level_stages, service_team_rollup)
 from snapwide.sources.tables import SourceTables
@@ -38,7 +38,7 @@ def holding_weights(src: SourceTables, settings: BuildSettings = DEFAULT_SETTING
     sec = _key_counts(src.securities, "stock_code", "_sec_rows").withColumnRenamed(
         "stock_code", "_sec_code")
     joined = equi_join(per_code, sec, "stock_code", "_sec_code", how="left",
-                       hot=_hot(src.holdings, "stock_code", settings), spread="left")
+                       hot=hot_table(src.holdings, "stock_code", settings), spread="left")
     listed = F.col("holding_rows") * F.coalesce(F.col("_sec_rows"), F.lit(0))
     return joined.select("client_id", "stock_code", "holding_rows",
                          listed.alias("listed_rows"))
@@ -61,7 +61,7 @@ def weighted_profile(src: SourceTables, settings: BuildSettings = DEFAULT_SETTIN
     profile = client_level_stages(src, settings)
     if extra_staff:
         profile = enrich(profile, src.staff, "main_serv_id", "user_id", extra_staff,
-                         hot=_hot(src.client_advisor, "main_servuserid", settings))
+                         hot=hot_table(src.client_advisor, "main_servuserid", settings))
     weights = client_holding_weights(src, settings).where(F.col("listed_rows") > 0)
     weights = weights.select(F.col("client_id").alias("_w_client"),
                              F.col("listed_rows").alias("position_rows"))
@@ -118,7 +118,7 @@ def _positioned_holdings(src: SourceTables, settings: BuildSettings) -> DataFram
     weights = holding_weights(src, settings).where(F.col("listed_rows") > 0)
     joined = equi_join(weights, profile_rows.withColumnRenamed("client_id", "_p_client"),
                        "client_id", "_p_client",
-                       hot=_hot(src.holdings, "client_id", settings), spread="left")
+                       hot=hot_table(src.holdings, "client_id", settings), spread="left")
     return joined.select(F.col("stock_code").alias("product_code"), "client_id",
                          (F.col("listed_rows") * F.col("_profile_rows")).alias("position_rows"))
 
@@ -179,7 +179,7 @@ def stage_factors(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS)
     staff = _key_counts(src.staff, "user_id", "_staff")
     advisors = equi_join(src.client_advisor.select("client_id", "main_servuserid"),
                          staff, "main_servuserid", "user_id", how="left",
-                         hot=_hot(src.client_advisor, "main_servuserid", settings))
+                         hot=hot_table(src.client_advisor, "main_servuserid", settings))
     adv = advisors.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("_adv"),
         F.sum(F.coalesce(F.col("_staff"), F.lit(0))).alias("_adv_staff"))
@@ -189,7 +189,7 @@ def stage_factors(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS)
     rows = equi_join(accounts, per_client.withColumnRenamed("client_id", "_pc"),
                      "client_id", "_pc", how="left").drop("_pc")
     rows = equi_join(rows, orgs, "client_org_id", "organization_id", how="left",
-                     hot=_hot(src.fund_accounts, "branch_no", settings))
+                     hot=hot_table(src.fund_accounts, "branch_no", settings))
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
