@@ -24,6 +24,7 @@ from snapwide.operators.schema import (BASE_SCHEMA, POSITION_SCHEMA, TEAM_COLUMN
 from snapwide.operators.relational import enrich, filter_codes
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_level_stages, position_rows, team_strings)
+from snapwide.session import new_stage_path
 from snapwide.sources.storage import (BUCKET, bucket_epoch_published, bucket_of,
                                       read_bucketed, write_bucketed)
 from snapwide.sources.tables import SourceTables, read_source_stream
@@ -49,12 +50,17 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
     """Append the position rows of every arriving holdings row to the
     Parquet table at ``output_path``.
 
-    The client-level rows (stages 1-6) and securities are static; each
-    micro-batch of holdings is joined to them under the build's rules.
-    With ``once`` the stream processes what is available and stops."""
+    The client-level rows (stages 1-6) and securities are static. The
+    client-level rows are computed once when the stream starts and staged
+    under ``spark.checkpoint.dir``, so a micro-batch reads them instead of
+    re-running their joins; each micro-batch of holdings is joined to them
+    under the build's rules. With ``once`` the stream processes what is
+    available and stops."""
     stream_settings = _streaming(settings)
     holdings = read_source_stream(spark, folder, "holdings")
-    profile = client_level_stages(src, settings)
+    staged = new_stage_path(spark, "stream-profile")
+    client_level_stages(src, settings).write.parquet(staged)
+    profile = spark.read.parquet(staged)
     streamed = src.replace(holdings=holdings)
     rows = conform(position_rows(profile, streamed, stream_settings), BASE_SCHEMA)
     writer = (rows.writeStream.format("parquet").outputMode("append")
