@@ -46,7 +46,8 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
                         output_path: str, checkpoint_path: str,
                         settings: BuildSettings = DEFAULT_SETTINGS,
-                        once: bool = True) -> StreamingQuery:
+                        once: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the position rows of every arriving holdings row to the
     Parquet table at ``output_path``.
 
@@ -57,7 +58,7 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
     under the build's rules. With ``once`` the stream processes what is
     available and stops."""
     stream_settings = _streaming(settings)
-    holdings = read_source_stream(spark, folder, "holdings")
+    holdings = read_source_stream(spark, folder, "holdings", max_files_per_trigger)
     staged = new_stage_path(spark, "stream-profile")
     client_level_stages(src, settings).write.parquet(staged)
     profile = spark.read.parquet(staged)
@@ -70,8 +71,8 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
 
 
 def _stream_pairs(spark: SparkSession, src: SourceTables, folder: str,
-                  settings: BuildSettings) -> DataFrame:
-    relations = filter_codes(read_source_stream(spark, folder, "service_relations")
+                  settings: BuildSettings, max_files: int | None) -> DataFrame:
+    relations = filter_codes(read_source_stream(spark, folder, "service_relations", max_files)
                              .select("client_id", "user_id", "user_relatype"),
                              {"user_relatype": settings.member_code})
     staff = src.coded("staff", {"rec_status": settings.active_code}).select(
@@ -81,9 +82,9 @@ def _stream_pairs(spark: SparkSession, src: SourceTables, folder: str,
 
 
 def _stream_teams(spark: SparkSession, src: SourceTables, folder: str,
-                  settings: BuildSettings) -> DataFrame:
+                  settings: BuildSettings, max_files: int | None = None) -> DataFrame:
     """Per-client team strings, kept current in the stream's state."""
-    return team_strings(_stream_pairs(spark, src, folder, settings), settings,
+    return team_strings(_stream_pairs(spark, src, folder, settings, max_files), settings,
                         precount=False)
 
 
@@ -113,7 +114,8 @@ def _upsert_buckets(spark: SparkSession, root: str, schema, changes: DataFrame,
 def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
                         table_root: str, checkpoint_path: str,
                         settings: BuildSettings = DEFAULT_SETTINGS,
-                        once: bool = True, buckets: int = 64) -> StreamingQuery:
+                        once: bool = True, buckets: int = 64,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep one row of team strings per client in the bucketed versioned
     table at ``table_root``, upserting the clients each micro-batch changes.
 
@@ -121,7 +123,7 @@ def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
     changes (update mode). Each micro-batch rewrites only the buckets of
     those clients and publishes them together; a replayed micro-batch finds
     its buckets already published and skips."""
-    teams = _stream_teams(spark, src, folder, settings)
+    teams = _stream_teams(spark, src, folder, settings, max_files_per_trigger)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)
@@ -158,12 +160,13 @@ def store_positions_bucketed(positions: DataFrame, root: str, buckets: int = 64)
 def start_team_updates(spark: SparkSession, src: SourceTables, folder: str,
                        positions_root: str, checkpoint_path: str,
                        settings: BuildSettings = DEFAULT_SETTINGS,
-                       once: bool = True, buckets: int = 64) -> StreamingQuery:
+                       once: bool = True, buckets: int = 64,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply team changes from the relations stream to the stored position
     table at ``positions_root`` (bucketed by client, see
     :func:`store_positions_bucketed`): each micro-batch rewrites only the
     buckets holding affected clients and publishes them together."""
-    teams = _stream_teams(spark, src, folder, settings)
+    teams = _stream_teams(spark, src, folder, settings, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)

@@ -4,12 +4,14 @@ rerun resumes without repeating rows."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from snapwide.plans import positions as P
-from snapwide.operators.schema import TEAM_SCHEMA
+from snapwide.operators.schema import POSITION_SCHEMA, TEAM_COLUMNS, TEAM_SCHEMA
 from snapwide.sources.storage import read_bucketed
 from snapwide.sources.tables import SOURCE_SCHEMAS, load_sources, table_path
 from snapwide.streaming import jobs as S
@@ -62,3 +64,19 @@ def test_team_stream_upserts(spark, data_root, scratch_dir):
     S.start_service_teams(spark, src, folder, root, ck)
     full = load_sources(spark, folder)
     assert _rows(read_bucketed(spark, root, TEAM_SCHEMA)) == _rows(P.service_team_rollup(full))
+
+
+def test_team_updates_over_several_micro_batches(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    later, rest = _split_copy(f"{data_root}/sf0.001", folder, "service_relations")
+    pq.write_table(rest, later)
+    src = load_sources(spark, folder)
+    run = dt.datetime(2027, 1, 9, 4, 12)
+    snap = P.client_position_snapshot(src, run)
+    root, ck = f"{scratch_dir}/positions", f"{scratch_dir}/ck"
+    blank = {c: F.lit(None).cast("string") for c in TEAM_COLUMNS}
+    S.store_positions_bucketed(snap.withColumns(blank), root, buckets=8)
+    query = S.start_team_updates(spark, src, folder, root, ck, buckets=8,
+                                 max_files_per_trigger=1)
+    assert len(query.recentProgress) >= 2
+    assert _rows(read_bucketed(spark, root, POSITION_SCHEMA)) == _rows(snap)
