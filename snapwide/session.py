@@ -38,16 +38,15 @@ def build_session(master: str | None = None, app_name: str = "snapwide",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared staging folder named by ``spark.checkpoint.dir``.
 
-    Also makes sure the SparkContext checkpoints there, so that
-    ``DataFrame.checkpoint()`` and the staging tables use one place.
+    Staging tables written there cut the lineage of a plan, like
+    ``DataFrame.checkpoint()``, but as columnar Parquet. Folders are named
+    ``snapwide-<label>-<id>`` and can be removed once the jobs reading them
+    are done.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder on shared storage")
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
