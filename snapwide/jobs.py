@@ -140,6 +140,16 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return R.orphan_references(load_sources(spark, folder))
 
 
+def stale_holding_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positioned clients with positions from holdings rows of earlier days."""
+    return R.stale_holding_positions(load_sources(spark, folder))
+
+
+def branch_client_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch: registered clients and those that get positions."""
+    return R.branch_client_coverage(load_sources(spark, folder))
+
+
 def one_contact_per_client(spark: SparkSession, folder: str) -> DataFrame:
     """One whole contact row per client."""
     return R.one_contact_per_client(load_sources(spark, folder))

@@ -345,3 +345,51 @@ def one_contact_per_client(src: SourceTables) -> DataFrame:
              F.col("phonecode").asc_nulls_last(), F.col("email").asc_nulls_last()]
     return first_per_key(src.client_info, "client_id", order).select(
         "client_id", "client_name", "phonecode", "email", "modify_time")
+
+
+# ----------------------------------------------------- data-quality reports
+
+def stale_holding_positions(src: SourceTables,
+                            settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Positioned clients whose position rows come partly from holdings rows
+    dated before the table's latest position date (stale rows that still
+    count in the build). Per client: the stale listed holdings rows, the
+    position rows they yield, and the oldest stale date."""
+    latest = src.holdings.agg(F.max("init_date")).first()[0]
+    if latest is None:
+        return src.holdings.sparkSession.createDataFrame(
+            [], "client_id bigint, stale_rows bigint, stale_position_rows bigint, "
+                "oldest_init_date timestamp_ntz")
+    day = F.lit(latest).cast("timestamp_ntz").cast("date").cast("timestamp_ntz")
+    stale = src.holdings.where(F.col("init_date") < day).select(
+        "client_id", F.col("stock_code").alias("_code"), "init_date")
+    sec = _key_counts(src.securities, "stock_code", "_sec_rows")
+    listed = equi_join(stale, sec, "_code", "stock_code",
+                       hot=hot_table(src.holdings, "stock_code", settings))
+    per_client = listed.groupBy("client_id").agg(
+        F.sum("_sec_rows").alias("stale_rows"),
+        F.min("init_date").alias("oldest_init_date"))
+    profile_rows = client_level_stages(src, settings).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("_profile_rows"))
+    joined = per_client.join(profile_rows, "client_id")
+    return joined.select("client_id", F.col("stale_rows").cast("bigint"),
+                         (F.col("stale_rows") * F.col("_profile_rows")).cast("bigint")
+                         .alias("stale_position_rows"), "oldest_init_date")
+
+
+def branch_client_coverage(src: SourceTables,
+                           settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per known branch: registered clients with an account there, and how
+    many of them get position rows through an account there."""
+    accounts = client_accounts(src).select("client_id", "client_org_id").where(
+        F.col("client_org_id").isNotNull())
+    orgs = src.organizations.select(F.col("organization_id").alias("client_org_id"),
+                                    F.col("organization_name").alias("client_org_name"))
+    registered = (accounts.join(orgs, "client_org_id").groupBy("client_org_id", "client_org_name")
+                  .agg(F.countDistinct("client_id").alias("registered_clients")))
+    positioned = (weighted_profile(src, settings).groupBy("client_org_id")
+                  .agg(F.countDistinct("client_id").alias("positioned_clients")))
+    out = registered.join(positioned, "client_org_id", "left")
+    return out.select("client_org_id", "client_org_name", "registered_clients",
+                      F.coalesce(F.col("positioned_clients"), F.lit(0)).cast("bigint")
+                      .alias("positioned_clients"))

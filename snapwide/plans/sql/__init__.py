@@ -30,4 +30,5 @@ def snapshot_sql(run_ts: str = SCHEDULED_RUN_TS, chunk_size: int = 10_000,
 def render(name: str) -> str:
     """``<name>.sql`` with the shared building blocks substituted."""
     return load(name).format(position_base_join=load("position_base_join"),
-                             service_team_rollup=load("service_team_rollup"))
+                             service_team_rollup=load("service_team_rollup"),
+                             client_account_profile=load("client_account_profile"))
