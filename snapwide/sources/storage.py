@@ -212,7 +212,13 @@ def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
     becomes empty. Returns the version folder."""
     spark = df.sparkSession
     path = new_version_path(root)
-    staged = df.withColumn(BUCKET, bucket_of(key, buckets))
+    # Range-partition on (bucket, key, row hash) before the partitioned
+    # write: each task then holds one or a few neighbouring buckets and
+    # writes a few files, instead of one file per bucket per task, and a key
+    # with many rows still spreads over several tasks.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    staged = (df.withColumn(BUCKET, bucket_of(key, buckets))
+              .repartitionByRange(F.col(BUCKET), F.col(key), row_hash))
     staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
     written = {r[0] for r in spark.read.parquet(path).select(BUCKET).distinct().collect()}
     targets = list(range(buckets)) if replace is None else sorted(set(replace))
