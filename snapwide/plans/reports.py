@@ -57,10 +57,10 @@ def weighted_profile(src: SourceTables, settings: BuildSettings = DEFAULT_SETTIN
                      extra_staff: dict[str, str] | None = None) -> DataFrame:
     """Client-level rows (stages 1-6) that yield position rows, with
     ``position_rows``, the number each yields. ``extra_staff`` appends more
-    columns of the main advisor's staff row."""
+    columns of the main advisor's staff row, as stored."""
     profile = client_level_stages(src, settings)
     if extra_staff:
-        profile = enrich(profile, src.staff, "main_serv_id", "user_id", extra_staff,
+        profile = enrich(profile, src.stored("staff"), "main_serv_id", "user_id", extra_staff,
                          hot=hot_table(src.client_advisor, "main_servuserid", settings))
     weights = client_holding_weights(src, settings).where(F.col("listed_rows") > 0)
     weights = weights.select(F.col("client_id").alias("_w_client"),
@@ -275,6 +275,7 @@ def orphan_references(src: SourceTables) -> DataFrame:
     """Referencing values that match no row of the referenced table, with
     the number of rows carrying each. Values are counted per value first,
     so a value held by a third of a table is one row in the anti-join."""
+    holdings = src.stored("holdings")
     checks = [
         ("fund_accounts.client_id", src.fund_accounts, "client_id",
          src.client_roster, "client_id"),
@@ -284,10 +285,10 @@ def orphan_references(src: SourceTables) -> DataFrame:
          src.staff, "user_id"),
         ("service_relations.user_id", src.service_relations, "user_id",
          src.staff, "user_id"),
-        ("holdings.fund_account", src.holdings, "fund_account",
+        ("holdings.fund_account", holdings, "fund_account",
          src.fund_accounts, "fund_account"),
-        ("holdings.stock_code", src.holdings, "stock_code",
-         src.securities, "stock_code"),
+        ("holdings.stock_code", holdings, "stock_code",
+         src.stored("securities"), "stock_code"),
     ]
     parts = []
     for name, table, col, target, tcol in checks:

@@ -19,6 +19,6 @@ SELECT 'holdings.fund_account', CAST(fund_account AS VARCHAR), count(*)
 FROM holdings WHERE fund_account IS NOT NULL
   AND fund_account NOT IN (SELECT fund_account FROM fund_accounts WHERE fund_account IS NOT NULL) GROUP BY fund_account
 UNION ALL
-SELECT 'holdings.stock_code', NULLIF(stock_code, ''), count(*)
-FROM holdings WHERE NULLIF(stock_code, '') IS NOT NULL
-  AND stock_code NOT IN (SELECT stock_code FROM securities WHERE NULLIF(stock_code, '') IS NOT NULL) GROUP BY stock_code
+SELECT 'holdings.stock_code', stock_code, count(*)
+FROM holdings WHERE stock_code IS NOT NULL
+  AND stock_code NOT IN (SELECT stock_code FROM securities WHERE stock_code IS NOT NULL) GROUP BY stock_code

@@ -141,6 +141,11 @@ class SourceTables:
             return _normalise(raw.where(test), SOURCE_SCHEMAS[name])
         return getattr(self, name).where(test)
 
+    def stored(self, name: str) -> DataFrame:
+        """Table ``name`` with text exactly as stored (empty strings kept),
+        for reports that show stored values; the read table otherwise."""
+        return self.raw.get(name, getattr(self, name))
+
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """A copy with some tables swapped (for example a streamed one)."""
         current = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "raw"}
