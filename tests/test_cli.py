@@ -26,3 +26,21 @@ def test_report_command(data_root, scratch_dir):
                           env={**os.environ, "PYTHONPATH": ROOT}, cwd=ROOT)
     assert done.returncode == 0, done.stderr[-2000:]
     assert pq.read_table(out).num_rows == 8
+
+
+def test_refresh_and_export_commands(data_root, scratch_dir):
+    env = {**os.environ, "PYTHONPATH": ROOT}
+    folder = f"{data_root}/sf0.001"
+    target = f"{scratch_dir}/positions"
+    for cmd in (["refresh", folder, target, "--run-ts", "2027-01-09T04:12:00"],
+                ["export-lanes", folder, f"{scratch_dir}/lanes", "--run-ts",
+                 "2027-01-09T04:12:00"]):
+        done = subprocess.run([sys.executable, "-m", "snapwide", *cmd], capture_output=True,
+                              text=True, timeout=900, env=env, cwd=scratch_dir)
+        assert done.returncode == 0, done.stderr[-2000:]
+    versions = [p for p in os.listdir(target) if p.startswith("v-")]
+    assert len(versions) == 1
+    data = pq.read_table(f"{target}/{versions[0]}")
+    assert data.num_columns == 60 and data.num_rows > 0
+    lanes = [p for p in os.listdir(f"{scratch_dir}/lanes") if p.startswith("v-")]
+    assert any(d.startswith("lane=") for d in os.listdir(f"{scratch_dir}/lanes/{lanes[0]}"))
