@@ -81,14 +81,16 @@ def cluster_positions(spark: SparkSession, src: SourceTables, root: str,
 
 
 def export_lanes(snapshot: DataFrame, root: str, run_ts: dt.datetime | None = None,
-                 lane_col: str = "batch_id") -> str:
+                 lane_col: str = "batch_id", id_col: str = "elasticsearch_id") -> str:
     """Write every snapshot row once under the folder of its lane
     (``lane=<batch_id>``), as a new published export version.
 
     The rows keep all their columns, the lane included, so a loader can take
-    one folder on its own. A rerun publishes a new version that replaces the
-    previous export for readers. Returns the export's path."""
-    staged = snapshot.withColumn("lane", F.col(lane_col))
+    one folder on its own. Inside each file rows follow their id, so a
+    chunk's rows sit together. A rerun publishes a new version that replaces
+    the previous export for readers. Returns the export's path."""
+    staged = (snapshot.withColumn("lane", F.col(lane_col))
+              .sortWithinPartitions("lane", id_col))
     return write_version(staged, root, run_ts, partition_by=["lane"])
 
 
