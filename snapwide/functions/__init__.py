@@ -6,4 +6,5 @@ from snapwide.functions.expressions import (ceil_divide, concat_null_as_empty,
                                             statement_time)
 
 __all__ = ["ceil_divide", "concat_null_as_empty", "day_start_plus",
-           "enforce_width", "guard_single", "mod_plus_one", "statement_time"]
+           "enforce_width", "guard_single", "mod_plus_one", "statement_time",
+           "timestamp_literal"]

@@ -84,5 +84,8 @@ def guard_single(c: ColumnOrName, n_matches: ColumnOrName, label: str) -> Column
 
 
 def timestamp_literal(value: dt.datetime) -> Column:
-    """A zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-less timestamp literal with exactly the wall-clock value given.
+
+    Built from its text, because a Python datetime literal would pass
+    through the local time zone of the Python process."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

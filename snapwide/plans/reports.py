@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwide.functions.expressions import timestamp_literal
 from snapwide.operators.relational import enrich, first_per_key
 from snapwide.operators.skew import equi_join
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings, hot_table,
@@ -361,7 +362,7 @@ def stale_holding_positions(src: SourceTables,
         return src.holdings.sparkSession.createDataFrame(
             [], "client_id bigint, stale_rows bigint, stale_position_rows bigint, "
                 "oldest_init_date timestamp_ntz")
-    day = F.lit(latest).cast("timestamp_ntz").cast("date").cast("timestamp_ntz")
+    day = timestamp_literal(latest).cast("date").cast("timestamp_ntz")
     stale = src.holdings.where(F.col("init_date") < day).select(
         "client_id", F.col("stock_code").alias("_code"), "init_date")
     sec = _key_counts(src.securities, "stock_code", "_sec_rows")

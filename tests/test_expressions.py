@@ -75,3 +75,18 @@ def test_guard_single(spark):
         bad.select(guard_single("v", "n", "t")).collect()
     # The check is part of the value: a query that does not read it passes.
     assert bad.select(guard_single("v", "n", "t").alias("v"), "n").select("n").count() == 1
+
+
+def test_timestamp_literal_ignores_local_zones(spark, monkeypatch):
+    import time
+
+    from snapwide.functions.expressions import timestamp_literal
+    value = dt.datetime(2027, 1, 9, 4, 12)
+    monkeypatch.setenv("TZ", "Asia/Shanghai")
+    time.tzset()
+    try:
+        got = spark.range(1).select(timestamp_literal(value)).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == value
