@@ -2,6 +2,7 @@
 
     python -m snapwide refresh SOURCES TARGET [--run-ts 2027-01-09T04:12:00]
     python -m snapwide refresh-changed SOURCES TARGET --since 2027-01-08T00:00:00
+    python -m snapwide delta TARGET OUTPUT
     python -m snapwide export-lanes SOURCES TARGET
     python -m snapwide report NAME SOURCES OUTPUT
     python -m snapwide next-run [--after 2027-01-09T04:12:00]
@@ -40,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     changed.add_argument("target")
     changed.add_argument("--since", required=True)
     changed.add_argument("--run-ts")
+    delta = sub.add_parser("delta", help="write the change set of the two newest versions")
+    delta.add_argument("target")
+    delta.add_argument("output")
     export = sub.add_parser("export-lanes", help="write the snapshot one folder per lane")
     export.add_argument("sources")
     export.add_argument("target")
@@ -64,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     from snapwide.sources.tables import load_sources
 
     spark = build_session()
+    if args.command == "delta":
+        T.delta_since_previous(spark, args.target).write.mode("errorifexists").parquet(
+            args.output)
+        return 0
     src = load_sources(spark, args.sources)
     if args.command == "refresh":
         print(T.refresh_snapshot(spark, src, args.target, _ts(args.run_ts)))

@@ -14,11 +14,11 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import TEAM_COLUMNS
 from snapwide.operators.skew import hot_keys
 from snapwide.operators.updates import update_tuple_lookup
-from snapwide.plans.incremental import incremental_snapshot
+from snapwide.plans.incremental import incremental_snapshot, snapshot_delta
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_position_snapshot, service_team_rollup)
 from snapwide.sources.storage import (cluster_by_key, new_version_path, read_current,
-                                      write_version)
+                                      recent_versions, write_version)
 from snapwide.sources.tables import SourceTables
 
 # The daily job's interval: the start of the run's day plus 1.175 days.
@@ -129,3 +129,17 @@ def refresh_changed_clients(spark: SparkSession, src: SourceTables, root: str,
     stored = read_current(spark, root)
     merged = incremental_snapshot(stored, src, since, ts, settings)
     return write_version(merged, root, ts)
+
+
+def delta_since_previous(spark: SparkSession, root: str) -> DataFrame:
+    """Rows inserted, changed or removed between the two newest published
+    versions of the refreshed table at ``root``, for an incremental index
+    load (see :func:`snapwide.plans.incremental.snapshot_delta`). With a
+    single version, every row is an insert."""
+    paths = recent_versions(spark, root, 2)
+    if not paths:
+        raise FileNotFoundError(f"no published version under {root}")
+    current = spark.read.parquet(paths[0])
+    previous = (spark.read.parquet(paths[1]) if len(paths) > 1
+                else spark.createDataFrame([], current.schema))
+    return snapshot_delta(previous, current)

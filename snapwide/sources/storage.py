@@ -104,6 +104,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None if newest is None else newest["path"]
 
 
+def recent_versions(spark: SparkSession, root: str, n: int = 2) -> list[str]:
+    """Paths of the ``n`` newest published versions of ``root``, newest
+    first (fewer if fewer exist)."""
+    log = _version_log(spark, root)
+    if log is None:
+        return []
+    rows = (log.orderBy(F.col("committed_at").desc(), F.col("version").desc())
+            .select("path").limit(n).collect())
+    return [r.path for r in rows]
+
+
 def published_epoch(spark: SparkSession, root: str, batch_epoch: int) -> bool:
     """Whether micro-batch ``batch_epoch`` already published a version."""
     log = _version_log(spark, root)

@@ -135,3 +135,18 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch_dir):
     assert len(rows) == 100 and rows[7] == "new" and rows[8] == "old"
     assert bucket_epoch_published(spark, root, 3)
     assert not bucket_epoch_published(spark, root, 4)
+
+
+def test_delta_since_previous_version(spark, scratch_dir):
+    root = f"{scratch_dir}/positions"
+    rows = golden_rows()
+    T.refresh_snapshot(spark, make_sources(spark, rows), root, RUN)
+    first = T.delta_since_previous(spark, root).collect()
+    assert {r.change_type for r in first} == {"insert"} and len(first) == 6
+    changed = copy.deepcopy(rows)
+    changed["client_info"][1]["client_name"] = "renamed"       # client 2
+    changed["holdings"] = [h for h in changed["holdings"] if (h["client_id"], h["stock_code"]) != (1, "B")]
+    T.refresh_snapshot(spark, make_sources(spark, changed), root, RUN)
+    delta = sorted((r.change_type, r.client_id, r.fund_account, r.product_code)
+                   for r in T.delta_since_previous(spark, root).collect())
+    assert delta == [("delete", 1, 101, "B"), ("delete", 1, 102, "B"), ("update", 2, 201, "A")]
