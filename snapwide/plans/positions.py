@@ -199,38 +199,48 @@ def client_account_profile(src: SourceTables,
 
 # ------------------------------------------------------------ positions
 
-def listed_holdings(src: SourceTables,
-                    settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+def listed_holdings(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Holdings rows whose code is on the security master, with its name:
     ``client_id, product_code, product_name``. A code listed on two markets
     matches twice; a code with a trailing blank matches nothing.
 
     Joined on the narrow holdings rows, before the fan-out over accounts, so
     the wide position rows never need a shuffle by code. Popular codes are
-    spread over sub-keys."""
+    spread over sub-keys (``hot``: hot codes; found from ``src`` when not
+    given)."""
     held = src.holdings.select("client_id", F.col("stock_code").alias("product_code"))
+    if hot is None:
+        hot = hot_table(src.holdings, "stock_code", settings)
     return enrich(held, src.securities, "product_code", "stock_code",
-                  {"product_name": "stock_name"},
-                  hot=hot_table(src.holdings, "stock_code", settings), spread="left")
+                  {"product_name": "stock_name"}, hot=hot, spread="left")
 
 
 def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
-                  settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+                  settings: BuildSettings = DEFAULT_SETTINGS,
+                  hot: DataFrame | None = None) -> DataFrame:
     """The fan-out: every listed holding of the client, whatever its fund
     account, so a accounts and h holdings give a x h rows. The omnibus
     client's holdings are spread over sub-keys and its few account rows
-    copied to each."""
+    copied to each (``hot``: hot clients; found from ``src`` when not
+    given)."""
+    if hot is None:
+        hot = hot_table(src.holdings, "client_id", settings)
     right = listed.select(F.col("client_id").alias("_holder"), "product_code",
                           "product_name")
-    return equi_join(profile, right, "client_id", "_holder",
-                     hot=hot_table(src.holdings, "client_id", settings),
+    return equi_join(profile, right, "client_id", "_holder", hot=hot,
                      spread="right").drop("_holder")
 
 
 def position_rows(profile: DataFrame, src: SourceTables,
-                  settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Client-level rows joined with their listed holdings (stages 7-8)."""
-    return join_holdings(profile, listed_holdings(src, settings), src, settings)
+                  settings: BuildSettings = DEFAULT_SETTINGS,
+                  hot_clients: DataFrame | None = None,
+                  hot_codes: DataFrame | None = None) -> DataFrame:
+    """Client-level rows joined with their listed holdings (stages 7-8).
+    Hot clients and codes are found from ``src`` unless given, as a stream
+    must, whose holdings cannot be counted ahead."""
+    listed = listed_holdings(src, settings, hot_codes)
+    return join_holdings(profile, listed, src, settings, hot_clients)
 
 
 def position_base_join(src: SourceTables,

@@ -4,8 +4,9 @@ Every stream reads new source files with the file source, keeps its
 progress (and any aggregation state) in a checkpoint folder, and writes to a
 sink that commits each micro-batch exactly once, so a stopped or failed
 stream resumes where it left off without losing or repeating rows.
-Hot-key salting needs the whole table and is not used on streamed sides;
-micro-batches bound the work per trigger instead. Tables that streams
+Hot keys cannot be counted on a stream, so the position stream takes the hot
+clients and codes of the holdings present when it starts; micro-batches
+bound the work per trigger as well. Tables that streams
 update in place are bucketed by client, so a micro-batch rewrites only the
 buckets of the clients it changes.
 """
@@ -23,7 +24,8 @@ from snapwide.operators.schema import (BASE_SCHEMA, POSITION_SCHEMA, TEAM_COLUMN
                                        TEAM_SCHEMA, conform)
 from snapwide.operators.relational import enrich, filter_codes
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
-                                      client_level_stages, position_rows, team_strings)
+                                      client_level_stages, hot_table, position_rows,
+                                      team_strings)
 from snapwide.session import new_stage_path
 from snapwide.sources.storage import (BUCKET, bucket_epoch_published, bucket_of,
                                       read_bucketed, write_bucketed)
@@ -37,6 +39,12 @@ def _streaming(settings: BuildSettings) -> BuildSettings:
     return dataclasses.replace(settings, skew=None)
 
 
+def _stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    path = new_stage_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
     if once:
         query.awaitTermination()
@@ -51,19 +59,26 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
     """Append the position rows of every arriving holdings row to the
     Parquet table at ``output_path``.
 
-    The client-level rows (stages 1-6) and securities are static. The
-    client-level rows are computed once when the stream starts and staged
-    under ``spark.checkpoint.dir``, so a micro-batch reads them instead of
-    re-running their joins; each micro-batch of holdings is joined to them
-    under the build's rules. With ``once`` the stream processes what is
+    The client-level rows (stages 1-6) and securities are static. When the
+    stream starts, the client-level rows are computed once, and the hot
+    clients and codes of the holdings present then are counted once; all
+    are staged under ``spark.checkpoint.dir``, so a micro-batch reads them
+    instead of re-running their joins and counts. Each micro-batch of
+    holdings is joined to them under the build's rules, with hot keys split
+    as in the batch build. With ``once`` the stream processes what is
     available and stops."""
-    stream_settings = _streaming(settings)
     holdings = read_source_stream(spark, folder, "holdings", max_files_per_trigger)
-    staged = new_stage_path(spark, "stream-profile")
-    client_level_stages(src, settings).write.parquet(staged)
-    profile = spark.read.parquet(staged)
+    profile = _stage(spark, client_level_stages(src, settings), "stream-profile")
+    hot_clients = hot_codes = None
+    if settings.skew is not None:
+        hot_clients = _stage(spark, hot_table(src.holdings, "client_id", settings),
+                             "stream-hot-clients")
+        hot_codes = _stage(spark, hot_table(src.holdings, "stock_code", settings),
+                           "stream-hot-codes")
     streamed = src.replace(holdings=holdings)
-    rows = conform(position_rows(profile, streamed, stream_settings), BASE_SCHEMA)
+    rows = conform(position_rows(profile, streamed, _streaming(settings),
+                                 hot_clients=hot_clients, hot_codes=hot_codes),
+                   BASE_SCHEMA)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))
     writer = writer.trigger(availableNow=True) if once else writer

@@ -80,3 +80,15 @@ def test_team_updates_over_several_micro_batches(spark, data_root, scratch_dir):
                                  max_files_per_trigger=1)
     assert len(query.recentProgress) >= 2
     assert _rows(read_bucketed(spark, root, POSITION_SCHEMA)) == _rows(snap)
+
+
+def test_position_stream_splits_hot_keys(spark, data_root, scratch_dir):
+    from snapwide.operators.skew import SkewSettings
+
+    folder = f"{data_root}/sf0.001"
+    src = load_sources(spark, folder)
+    settings = P.BuildSettings(skew=SkewSettings(min_rows=20, rows_per_split=10))
+    assert P.hot_table(src.holdings, "client_id", settings).count() > 0
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    S.start_position_rows(spark, src, folder, out, ck, settings=settings)
+    assert _rows(spark.read.parquet(out)) == _rows(P.position_base_join(src))
