@@ -5,7 +5,8 @@ progress (and any aggregation state) in a checkpoint folder, and writes to a
 sink that commits each micro-batch exactly once, so a stopped or failed
 stream resumes where it left off without losing or repeating rows.
 Hot keys cannot be counted on a stream, so the position stream takes the hot
-clients and codes of the holdings present when it starts; micro-batches
+clients and codes of the holdings present when it starts, and the team
+streams the hot staff members of the relations present then; micro-batches
 bound the work per trigger as well. Tables that streams
 update in place are bucketed by client, so a micro-batch rewrites only the
 buckets of the clients it changes.
@@ -92,8 +93,14 @@ def _stream_pairs(spark: SparkSession, src: SourceTables, folder: str,
                              {"user_relatype": settings.member_code})
     staff = src.coded("staff", {"rec_status": settings.active_code}).select(
         "user_id", "login_id", "user_name")
+    # Staff members on many teams (a shared service desk) are counted once
+    # from the relations present when the stream starts.
+    hot = None
+    if settings.skew is not None:
+        hot = _stage(spark, hot_table(src.service_relations, "user_id", settings),
+                     "stream-hot-staff")
     return enrich(relations.select("client_id", "user_id"), staff, "user_id", "user_id",
-                  {"login_id": "login_id", "user_name": "user_name"})
+                  {"login_id": "login_id", "user_name": "user_name"}, hot=hot)
 
 
 def _stream_teams(spark: SparkSession, src: SourceTables, folder: str,

@@ -92,3 +92,15 @@ def test_position_stream_splits_hot_keys(spark, data_root, scratch_dir):
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
     S.start_position_rows(spark, src, folder, out, ck, settings=settings)
     assert _rows(spark.read.parquet(out)) == _rows(P.position_base_join(src))
+
+
+def test_team_stream_splits_hot_staff(spark, data_root, scratch_dir):
+    from snapwide.operators.skew import SkewSettings
+
+    folder = f"{data_root}/sf0.001"
+    src = load_sources(spark, folder)
+    settings = P.BuildSettings(skew=SkewSettings(min_rows=20, rows_per_split=10))
+    assert P.hot_table(src.service_relations, "user_id", settings).count() > 0
+    root, ck = f"{scratch_dir}/teams", f"{scratch_dir}/ck"
+    S.start_service_teams(spark, src, folder, root, ck, settings=settings)
+    assert _rows(read_bucketed(spark, root, TEAM_SCHEMA)) == _rows(P.service_team_rollup(src))
