@@ -3,7 +3,9 @@
 Every stream reads new source files with the file source, keeps its
 progress (and any aggregation state) in a checkpoint folder, and writes to a
 sink that commits each micro-batch exactly once, so a stopped or failed
-stream resumes where it left off without losing or repeating rows.
+stream resumes where it left off without losing or repeating rows. A
+stream's checkpoint and its output belong together: keep them side by side
+and reset both or neither.
 Hot keys cannot be counted on a stream, so the position stream takes the hot
 clients and codes of the holdings present when it starts, and the team
 streams the hot staff members of the relations present then; micro-batches
