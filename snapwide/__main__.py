@@ -4,6 +4,7 @@
     python -m snapwide refresh-changed SOURCES TARGET --since 2027-01-08T00:00:00
     python -m snapwide delta TARGET OUTPUT
     python -m snapwide export-lanes SOURCES TARGET
+    python -m snapwide export-documents SOURCES TARGET
     python -m snapwide report NAME SOURCES OUTPUT
     python -m snapwide next-run [--after 2027-01-09T04:12:00]
 
@@ -48,6 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("sources")
     export.add_argument("target")
     export.add_argument("--run-ts")
+    documents = sub.add_parser("export-documents",
+                               help="write search documents as JSON lines per lane")
+    documents.add_argument("sources")
+    documents.add_argument("target")
+    documents.add_argument("--run-ts")
     report = sub.add_parser("report", help="write one report")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("sources")
@@ -83,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
         path = T.export_lanes(P.client_position_snapshot(src, run_ts), args.target, run_ts)
         T.lane_report(spark.read.parquet(path)).show(truncate=False)
         print(path)
+    elif args.command == "export-documents":
+        run_ts = _ts(args.run_ts) or T.run_instant(spark)
+        print(T.export_documents(P.client_position_snapshot(src, run_ts), args.target, run_ts))
     elif args.command == "report":
         getattr(R, args.name)(src).write.mode("errorifexists").parquet(args.output)
     return 0

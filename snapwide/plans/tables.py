@@ -14,11 +14,11 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import TEAM_COLUMNS
 from snapwide.operators.skew import hot_keys
 from snapwide.operators.updates import update_tuple_lookup
-from snapwide.plans.incremental import incremental_snapshot, snapshot_delta
+from snapwide.plans.incremental import DOCUMENT_COLUMNS, incremental_snapshot, snapshot_delta
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_position_snapshot, service_team_rollup)
-from snapwide.sources.storage import (cluster_by_key, new_version_path, read_current,
-                                      recent_versions, write_version)
+from snapwide.sources.storage import (cluster_by_key, new_version_path, publish_version,
+                                      read_current, recent_versions, write_version)
 from snapwide.sources.tables import SourceTables
 
 # The daily job's interval: the start of the run's day plus 1.175 days.
@@ -94,6 +94,27 @@ def export_lanes(snapshot: DataFrame, root: str, run_ts: dt.datetime | None = No
     return write_version(staged, root, run_ts, partition_by=["lane"])
 
 
+def export_documents(snapshot: DataFrame, root: str,
+                     run_ts: dt.datetime | None = None) -> str:
+    """Write one JSON document per snapshot row as newline-delimited JSON
+    text, one folder per load lane (``lane=<batch_id>``) and in id order
+    inside each file, as a new published version for a bulk indexer.
+    Each line is ``{"id": <elasticsearch_id>, "chunk": <batch_sub_id>,
+    "doc": {...}}``. Returns the export's path."""
+    doc = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])
+    line = F.to_json(F.struct(F.col("elasticsearch_id").alias("id"),
+                              F.col("batch_sub_id").alias("chunk"), doc.alias("doc")),
+                     {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"})
+    lines = (snapshot.select(F.col("batch_id").alias("lane"), "elasticsearch_id",
+                             line.alias("value"))
+             .sortWithinPartitions("lane", "elasticsearch_id")
+             .select("lane", "value"))
+    path = new_version_path(root, run_ts)
+    lines.write.mode("errorifexists").partitionBy("lane").text(path)
+    publish_version(snapshot.sparkSession, root, path, run_ts)
+    return path
+
+
 def lane_report(export: DataFrame, lane_col: str = "batch_id",
                 chunk_col: str = "batch_sub_id") -> DataFrame:
     """Rows and distinct chunks per lane of an export."""

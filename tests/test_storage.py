@@ -150,3 +150,20 @@ def test_delta_since_previous_version(spark, scratch_dir):
     delta = sorted((r.change_type, r.client_id, r.fund_account, r.product_code)
                    for r in T.delta_since_previous(spark, root).collect())
     assert delta == [("delete", 1, 101, "B"), ("delete", 1, 102, "B"), ("update", 2, 201, "A")]
+
+
+def test_export_documents_as_json_lines(spark, scratch_dir):
+    import glob
+    import json
+    settings = P.BuildSettings(chunk_size=2, lanes=2, skew=None)
+    snap = P.client_position_snapshot(make_sources(spark, golden_rows()), RUN, settings)
+    path = T.export_documents(snap, f"{scratch_dir}/docs", RUN)
+    by_lane = {}
+    for f in glob.glob(f"{path}/lane=*/part-*"):
+        lane = int(f.split("lane=")[1].split("/")[0])
+        by_lane.setdefault(lane, []).extend(json.loads(x) for x in open(f))
+    assert {k: sorted(d["id"] for d in v) for k, v in by_lane.items()} == {2: [1, 2, 5, 6], 1: [3, 4]}
+    first = next(d for d in by_lane[2] if d["id"] == 1)
+    assert first["chunk"] == 1 and first["doc"]["user_id_str"] == "|2|2|10|"
+    assert first["doc"]["create_time"] == "2024-02-01T04:12:00"
+    assert "user_id_str" not in next(d for d in by_lane[2] if d["id"] == 6)["doc"]
