@@ -1,6 +1,7 @@
-"""Table-level jobs around the snapshot: the repeatable daily refresh, the
-client-clustered layout, the per-lane export and the team-string update of
-a stored table."""
+"""Table-level jobs around the snapshot: the repeatable daily refresh and
+its schedule, refreshing only changed clients, the change set between
+published versions, the client-clustered layout, the per-lane exports (Parquet
+rows and JSON documents) and the team-string update of a stored table."""
 
 from __future__ import annotations
 
