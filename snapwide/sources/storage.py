@@ -231,7 +231,8 @@ def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
     staged = (df.withColumn(BUCKET, bucket_of(key, buckets))
               .repartitionByRange(F.col(BUCKET), F.col(key), row_hash))
     staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-    written = {r[0] for r in spark.read.parquet(path).select(BUCKET).distinct().collect()}
+    written = {r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(path)
+               .select(BUCKET).distinct().collect()}
     targets = list(range(buckets)) if replace is None else sorted(set(replace))
     now = dt.datetime.now()
     version = path.rsplit("/", 1)[-1]

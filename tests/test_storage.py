@@ -167,3 +167,11 @@ def test_export_documents_as_json_lines(spark, scratch_dir):
     assert first["chunk"] == 1 and first["doc"]["user_id_str"] == "|2|2|10|"
     assert first["doc"]["create_time"] == "2024-02-01T04:12:00"
     assert "user_id_str" not in next(d for d in by_lane[2] if d["id"] == 6)["doc"]
+
+
+def test_bucketed_table_of_no_rows(spark, scratch_dir):
+    from snapwide.sources.storage import current_buckets, read_bucketed, write_bucketed
+    empty = spark.createDataFrame([], "client_id long, v string")
+    write_bucketed(empty, f"{scratch_dir}/empty", "client_id", 4)
+    assert current_buckets(spark, f"{scratch_dir}/empty") == {0: None, 1: None, 2: None, 3: None}
+    assert read_bucketed(spark, f"{scratch_dir}/empty", empty.schema).count() == 0
