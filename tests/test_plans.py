@@ -54,3 +54,15 @@ def test_summaries_do_not_expand_holdings_per_account(src):
     plan = _plan(R.branch_position_summary(src))
     assert "holdings" in plan
     assert plan.count("HashAggregate") >= 2
+
+
+def test_numbered_rows_are_not_shuffled_again(spark, src):
+    import datetime as dt
+    snap = P.client_position_snapshot(src, dt.datetime(2027, 1, 9, 4, 12))
+    plan = _plan(snap)
+    # The staged rows meet the per-range offsets through a broadcast; the
+    # only exchanges left aggregate the range counts.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    staged_scans = [line for line in plan.splitlines()
+                    if "Scan parquet" in line and "_range_part" in line and "client_id" in line]
+    assert len(staged_scans) == 1
