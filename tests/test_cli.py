@@ -44,3 +44,19 @@ def test_refresh_and_export_commands(data_root, scratch_dir):
     assert data.num_columns == 60 and data.num_rows > 0
     lanes = [p for p in os.listdir(f"{scratch_dir}/lanes") if p.startswith("v-")]
     assert any(d.startswith("lane=") for d in os.listdir(f"{scratch_dir}/lanes/{lanes[0]}"))
+
+
+def test_delta_command(data_root, scratch_dir):
+    env = {**os.environ, "PYTHONPATH": ROOT}
+    folder = f"{data_root}/sf0.001"
+    target = f"{scratch_dir}/positions"
+    for cmd in (["refresh", folder, target, "--run-ts", "2027-01-09T04:12:00"],
+                ["delta", target, f"{scratch_dir}/delta"]):
+        done = subprocess.run([sys.executable, "-m", "snapwide", *cmd], capture_output=True,
+                              text=True, timeout=900, env=env, cwd=scratch_dir)
+        assert done.returncode == 0, done.stderr[-2000:]
+    delta = pq.read_table(f"{scratch_dir}/delta")
+    snapshot = pq.read_table(f"{target}/{[p for p in os.listdir(target) if p.startswith('v-')][0]}")
+    # A first version has no predecessor: every row is an insert.
+    assert delta.num_rows == snapshot.num_rows
+    assert set(delta.column("change_type").to_pylist()) == {"insert"}
