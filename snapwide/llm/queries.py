@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwide.llm import exact_dedup, quality, sharding, toxicity
+from snapwide.llm import exact_dedup, mixing, quality, sharding, toxicity
+from snapwide.llm.decontamination import mark_leaks
+from snapwide.llm.jaccard_join import near_duplicate_groups
+from snapwide.llm.span_dedup import remove_repeated_runs
 from snapwide.llm.staging import stage_path
 from snapwide.llm.token_files import token_checksums, write_token_files
 
@@ -76,3 +79,30 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = stage_path(spark, "tokens")
     write_token_files(docs, path, vocabulary, end_id=1, files=1 + size // TEXT_BYTES_PER_FILE)
     return token_checksums(spark, path)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word
+    sequences, directly or through others."""
+    return (near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85)
+            .select("doc_id", "n_shingles", "component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (mark_leaks(docs, _table(spark, folder, "benchmark"))
+            .select("doc_id", (F.size("leaks") > 0).alias("leaked"), F.col("leaks.item_id").alias("item_ids"), "leaks"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without sentences of passages that repeat."""
+    return remove_repeated_runs(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domains, sampling rate and number of copies in a mix
+    of clean, low-quality and toxic text at target shares."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (mixing.mix_documents(docs, _table(spark, folder, "labels"), F.lit(True))
+            .select("doc_id", "n_tokens", "posteriors", "rate", mixing.copies(F.col("rate"), "doc_id", "text").alias("copies")))

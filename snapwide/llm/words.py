@@ -122,3 +122,10 @@ def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum ``values`` (one per word) over each text's words."""
     totals = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     return totals[first[1:]] - totals[first[:-1]]
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of ``values``, which depends on their order."""
+    powers, inverse = _power_tables(len(values) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
