@@ -7,8 +7,8 @@ expected tokens of each domain, summed over all documents, should meet the
 domain's target, and no rate is negative.
 
 A step changes a document's rate by the inner product of its posteriors with
-one short vector: the gradient, scaled by the domains' products over all
-documents that can still move, which lets a few steps suffice. So the rates follow from the posteriors and the list of
+one short vector. The misses are whitened by the domains' products over all
+documents, which makes the full gradient step a safe one. So the rates follow from the posteriors and the list of
 vectors, and a step costs one aggregation; no rates are stored.
 """
 
@@ -65,7 +65,7 @@ def _rate(posteriors: Column, steps: list[np.ndarray]) -> Column:
 
 
 def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None, posteriors: str = "posteriors",
-              tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 20) -> Column:
+              tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 30) -> Column:
     """The rate of each document as a column over ``posteriors`` (an array in
     the order of ``targets``).
 
@@ -76,25 +76,23 @@ def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None,
     empty table gives rate 1."""
     p = [F.col(posteriors)[k] for k in range(len(targets))]
 
-    def state(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Each domain's expected tokens, and the products of the domains over
-        the documents whose rates are not zero."""
-        rate, size = _rate(F.col(posteriors), steps), F.col(tokens)
-        sums = [F.sum(F.col("_rate") * size * x) for x in p]
-        sums += [F.sum(F.when(F.col("_rate") > 0, size * a * b)) for a in p for b in p]
-        row = np.array([float(x or 0) for x in docs.withColumn("_rate", rate).agg(*sums).first()])
-        return row[:len(p)], row[len(p):].reshape(len(p), len(p))
+    def totals(steps: list[np.ndarray], *more: Column) -> np.ndarray:
+        row = (docs.withColumn("_tokens", _rate(F.col(posteriors), steps) * F.col(tokens))
+               .agg(*(F.sum(F.col("_tokens") * x) for x in [*p, *more])).first())
+        return np.array([float(x or 0) for x in row])
 
-    now, products = state([])
+    first = totals([], *(a * b for a in p for b in p))
+    now, products = first[:len(p)], first[len(p):].reshape(len(p), len(p))
     if not now.sum():
         return F.lit(1.0)
-    fillable = now > 0
+    whiten = np.linalg.pinv(products, rcond=1e-9)
     share = np.array(targets) / sum(targets)
     size = now.sum() if anchor is None else now[anchor] / share[anchor]
+    target = np.where(now > 0, size * share, 0)
     steps: list[np.ndarray] = []
-    while len(steps) < max_steps and np.abs((now - size * share) * fillable).max() > tolerance * size:
-        steps.append(np.linalg.lstsq(products, (now - size * share) * fillable, rcond=1e-9)[0])
-        now, products = state(steps)
+    while len(steps) < max_steps and np.abs(now - target).max() > tolerance * size:
+        steps.append(whiten @ (now - target))
+        now = totals(steps)
     return _rate(F.col(posteriors), steps)
 
 
