@@ -10,14 +10,13 @@ from snapwide.llm.staging import stage
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns ``a`` and ``b``,
-    long). A component is named by its smallest node; self-loops count.
+    long). A component is named by its smallest node; self-loops are ignored.
 
     Alternates large-star and small-star steps: each hangs a node's larger,
     then its smaller neighbours on the smallest one, until only stars are
     left. The number of rounds grows with the logarithm of the size, and the
     edges never exceed their first number. Each round reads the stored result
     of the last."""
-    loops = edges.where("a = b").select("a", "b")
     links = stage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
     seen = None
@@ -33,5 +32,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(small, "links")
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")))
-            .unionByName(loops.select(F.col("a").alias("node"), F.col("b").alias("component")))
-            .groupBy("node").agg(F.min("component").alias("component")))
+            .distinct())

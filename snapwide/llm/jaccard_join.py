@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
 from snapwide.llm.components import connected_components
-from snapwide.llm.staging import stage
+from snapwide.llm.staging import only_marked, stage
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -247,7 +247,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
         found = tile_links(nodes[once], [sets[k] for k in once], percent)
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    verified = (_sets(rows.join(members.select("row_key"), "row_key", "left_semi"), words)
+    verified = (_sets(only_marked(rows, members, "row_key").join(members.select("row_key"), "row_key", "left_semi"), words)
                 .join(tiles.drop("row_key"), "node").select("cluster", "tile", "node", "set")
                 .groupBy("cluster", "tile").applyInArrow(compare, "a long, b long"))
     groups = connected_components(verified)

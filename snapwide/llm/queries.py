@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapwide.llm import exact_dedup, mixing, quality, sharding, toxicity
 from snapwide.llm.decontamination import mark_leaks
 from snapwide.llm.jaccard_join import near_duplicate_groups
+from snapwide.llm.repeated_bytes import remove_repeated_bytes
 from snapwide.llm.span_dedup import remove_repeated_runs
 from snapwide.llm.staging import stage_path
 from snapwide.llm.token_files import token_checksums, write_token_files
@@ -106,3 +107,10 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return (mixing.mix_documents(docs, _table(spark, folder, "labels"), F.lit(True))
             .select("doc_id", "n_tokens", "posteriors", "rate", mixing.copies(F.col("rate"), "doc_id", "text").alias("copies")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 400-byte strings that stand elsewhere too:
+    what was removed, and a checksum of what is left."""
+    return (remove_repeated_bytes(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

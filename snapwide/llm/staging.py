@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stage_path(spark: SparkSession, label: str) -> str:
@@ -20,3 +21,18 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = stage_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only_marked(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` (long) is among ``marks``, and a few others.
+
+    The marks are hashed into at most 2**20 words of 64 bits, which bounds the
+    broadcast. It thins out rows before a shuffle; where there are too many
+    marks for that, it passes more of the others."""
+    slot = F.pmod(F.xxhash64(key), F.lit(1 << 26))
+    bit = F.expr("shiftleft(1L, cast(_slot & 63 as int))")
+    table = (marks.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word"))
+             .agg(F.bit_or(bit).alias("_bits")))
+    return (rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6))
+            .join(F.broadcast(table), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+            .drop("_slot", "_word", "_bits"))

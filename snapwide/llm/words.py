@@ -129,3 +129,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     powers, inverse = _power_tables(len(values) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:-1], dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of bytes."""
+    powers, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
