@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from snapwide.llm import words as W
 from snapwide.llm.quality import score_quality
@@ -28,7 +29,7 @@ from snapwide.llm.toxicity import score_toxicity
 TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Words between ASCII blanks; none for NULL."""
     return pa.array(np.concatenate([np.empty(0, np.int64), *(

@@ -64,6 +64,14 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     return text[start], start - offsets[text[start]], count, low[start], again
 
 
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    """Places of the symbols in ascending order, equal ones as they stand.
+    Sorting symbol and place as one number is much faster than an argsort."""
+    both = (symbols << 32) | np.arange(len(symbols))
+    both.sort()
+    return both & 0xFFFFFFFF
+
+
 @dataclass
 class Transform:
     """The suffixes of a shard in order, the symbol before each (-1: none),
@@ -81,7 +89,7 @@ def transform(symbols: np.ndarray, following: np.ndarray, preceding: np.ndarray,
     for _ in range(_SYMBOLS):
         previous = preceding[order]
         found = np.concatenate([ends, previous[previous >= 0]])
-        order = found[np.argsort(symbols[found], kind="stable")]
+        order = found[_stable_order(symbols[found])]
     previous = preceding[order]
     return Transform(order, np.where(previous >= 0, symbols[previous], -1), symbols[ends])
 
@@ -100,7 +108,7 @@ def merge(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
         symbol = np.concatenate([last, before[inner]])
         rest = np.concatenate([np.full(len(last), -1 if turn else 0), interval[inner]])
         sides = np.concatenate([last_side, side[inner]])
-        place = np.argsort(symbol, kind="stable")
+        place = _stable_order(symbol)
         symbol, rest, side = symbol[place], rest[place], sides[place]
         interval = np.cumsum(np.concatenate([[0], (symbol[1:] != symbol[:-1]) | (rest[1:] != rest[:-1])])[:len(side)])
     order = np.empty(len(side), np.int64)
