@@ -49,11 +49,13 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, usable: Column) -> Dat
 def mix_documents(docs: DataFrame, labels: DataFrame, usable: Column,
                   targets: dict[str, float] = TARGETS) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``posteriors`` and ``rate``, such
-    that the domains meet ``targets`` while clean texts keep their tokens.
+    that clean texts keep their tokens and the other domains come down to their
+    ``targets``; what is below its target already stays.
     Columns of those names are replaced. NULL and empty texts hold no tokens
     and get the rate of their posteriors."""
     scored = domain_posteriors(docs, labels, usable).withColumn("n_tokens", count_words("text"))
-    rate = fit_rates(stage(scored.select("n_tokens", "posteriors"), "domains"), list(targets.values()), anchor=0)
+    rate = fit_rates(stage(scored.select("n_tokens", "posteriors"), "domains"), list(targets.values()), anchor=0,
+                     grow=False)
     return scored.withColumn("rate", rate)
 
 
@@ -65,13 +67,14 @@ def _rate(posteriors: Column, steps: list[np.ndarray]) -> Column:
         F.zip_with(posteriors, g, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)))
 
 
-def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None, posteriors: str = "posteriors",
-              tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 30) -> Column:
+def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None, grow: bool = True,
+              posteriors: str = "posteriors", tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 30) -> Column:
     """The rate of each document as a column over ``posteriors`` (an array in
     the order of ``targets``).
 
     ``targets`` are shares of the mix. Its size is the present number of
     tokens, or with ``anchor`` such that this domain keeps its present total.
+    Without ``grow`` no domain is raised above its present total.
     Steps end when all totals are within ``tolerance`` of the mix's size. A
     domain that no document belongs to cannot be filled and is passed over. An
     empty table gives rate 1."""
@@ -89,7 +92,7 @@ def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None,
     whiten = np.linalg.pinv(products, rcond=1e-9)
     share = np.array(targets) / sum(targets)
     size = now.sum() if anchor is None else now[anchor] / share[anchor]
-    target = np.where(now > 0, size * share, 0)
+    target = np.where(now > 0, size * share, 0) if grow else np.minimum(now, size * share)
     steps: list[np.ndarray] = []
     while len(steps) < max_steps and np.abs(now - target).max() > tolerance * size:
         steps.append(whiten @ (now - target))
