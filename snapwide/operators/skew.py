@@ -37,20 +37,20 @@ class SkewSettings:
     min_rows: int = 500_000
     rows_per_split: int = 500_000
     max_keys: int = 10_000
-    max_splits: int = 100_000
 
 
 def hot_keys(df: DataFrame, key: str, settings: SkewSettings) -> DataFrame:
-    """Keys of ``df`` with at least ``settings.min_rows`` rows, with the
+    """The hot keys of ``df`` by ``settings``, with the
     number of sub-keys each is split into. At most ``settings.max_keys``
     rows, so the result is safe to broadcast."""
-    counts = (df.select(F.col(key).alias(HOT_KEY)).where(F.col(HOT_KEY).isNotNull())
-              .groupBy(HOT_KEY).agg(F.count(F.lit(1)).alias("_rows")))
-    heaviest = (counts.where(F.col("_rows") >= settings.min_rows)
-                .orderBy(F.col("_rows").desc(), F.col(HOT_KEY)).limit(settings.max_keys))
-    splits = F.least(F.ceil(F.col("_rows") / F.lit(settings.rows_per_split)),
-                     F.lit(settings.max_splits)).cast("int")
-    return heaviest.select(HOT_KEY, splits.alias(HOT_SPLITS))
+    rows = df.select(F.col(key).alias(HOT_KEY)).where(F.col(HOT_KEY).isNotNull())
+    counts = rows.groupBy(HOT_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    least = F.greatest(F.lit(settings.min_rows), F.col("_total") / F.lit(settings.max_keys))
+    splits = F.ceil(F.col("_rows") / F.lit(settings.rows_per_split)).cast("int")
+    return (counts.where(F.col("_rows") >= settings.min_rows)
+            .join(F.broadcast(total), F.col("_rows") >= least)
+            .select(HOT_KEY, splits.alias(HOT_SPLITS)))
 
 
 def _hot_split_count(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:

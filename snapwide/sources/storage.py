@@ -45,9 +45,10 @@ def copy_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
 
 def drop_staging(spark: SparkSession, name: str) -> None:
-    """Forget a staging table or view registered in the session catalog.
-    Files are left to the storage owner."""
-    spark.catalog.dropTempView(name)
+    """Forget a staging view or table registered in the catalog, if there is
+    one. Files of a table stored at a path of its own stay with their owner."""
+    if not spark.catalog.dropTempView(name):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def cluster_by_key(df: DataFrame, table: str, key: str, buckets: int,
@@ -60,8 +61,13 @@ def cluster_by_key(df: DataFrame, table: str, key: str, buckets: int,
     return df.sparkSession.table(table)
 
 
+def _utc_now() -> dt.datetime:
+    """The time in UTC without a zone, the same on every host."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+    return _utc_now().replace(microsecond=0)
 
 
 def new_version_path(root: str, run_ts: dt.datetime | None = None) -> str:
@@ -77,7 +83,7 @@ def publish_version(spark: SparkSession, root: str, path: str,
     """Make the completely written ``path`` the current version of ``root``.
     ``batch_epoch`` records the stream micro-batch that produced it."""
     entry = spark.createDataFrame(
-        [(path.rstrip("/").rsplit("/", 1)[-1], path, run_ts, dt.datetime.now(),
+        [(path.rstrip("/").rsplit("/", 1)[-1], path, run_ts, _utc_now(),
           batch_epoch)],
         _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSION_LOG}")
@@ -234,7 +240,7 @@ def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
     written = {r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(path)
                .select(BUCKET).distinct().collect()}
     targets = list(range(buckets)) if replace is None else sorted(set(replace))
-    now = dt.datetime.now()
+    now = _utc_now()
     version = path.rsplit("/", 1)[-1]
     entries = [(b, f"{path}/{BUCKET}={b}" if b in written else None, now, batch_epoch, version)
                for b in targets]

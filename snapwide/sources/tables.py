@@ -96,16 +96,14 @@ def read_source_stream(spark: SparkSession, folder: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one source table as a stream of new files.
 
-    The file source watches ``folder`` and picks this table's files by
-    name: ``<name>.parquet`` and, as they arrive, ``<name>-<part>.parquet``.
+    The file source watches this table's paths: ``<name>.parquet``, a file or
+    a folder of part files, and, as they arrive, ``<name>-<part>.parquet``.
     """
     schema = SOURCE_SCHEMAS[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = (reader.option("pathGlobFilter", table_files(name))
-           .option("recursiveFileLookup", "false")
-           .parquet(folder.rstrip("/")))
+    raw = reader.parquet(f"{folder.rstrip('/')}/{table_files(name)}")
     return _normalise(raw, schema)
 
 

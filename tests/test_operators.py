@@ -35,7 +35,7 @@ def _skewed(spark, seed=7):
                                          ("left", "left")])
 def test_salted_join_equals_plain_join(spark, how, spread):
     left, right = _skewed(spark)
-    settings = SkewSettings(min_rows=20, rows_per_split=10, max_keys=5, max_splits=16)
+    settings = SkewSettings(min_rows=20, rows_per_split=10, max_keys=5)
     side = left if spread == "left" else right
     key = "k" if spread == "left" else "rk"
     hot = hot_keys(side, key, settings)
@@ -46,10 +46,12 @@ def test_salted_join_equals_plain_join(spark, how, spread):
     assert _rows(salted) == _rows(plain)
 
 
-def test_hot_keys_bounded_and_ignore_null(spark):
+def test_hot_keys_hold_a_share_and_ignore_null(spark):
     df = spark.createDataFrame([(None,)] * 50 + [(1,)] * 30 + [(2,)] * 25 + [(3,)] * 2, "k long")
-    hot = hot_keys(df, "k", SkewSettings(min_rows=20, rows_per_split=10, max_keys=1))
+    hot = hot_keys(df, "k", SkewSettings(min_rows=20, rows_per_split=10, max_keys=2))
     assert [tuple(r) for r in hot.collect()] == [(1, 3)]
+    hot = hot_keys(df, "k", SkewSettings(min_rows=2, rows_per_split=1))
+    assert {tuple(r) for r in hot.collect()} == {(1, 30), (2, 25), (3, 2)}
 
 
 def test_left_join_cannot_spread_right(spark):

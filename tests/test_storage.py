@@ -95,7 +95,10 @@ def test_create_copy_and_drop(spark, scratch_dir):
     assert copy_table(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").count() == 4
     first.createOrReplaceTempView("stage_a")
     drop_staging(spark, "stage_a")
-    assert "stage_a" not in [t.name for t in spark.catalog.listTables()]
+    first.write.saveAsTable("stage_b")
+    drop_staging(spark, "stage_b")
+    drop_staging(spark, "never_there")
+    assert not {"stage_a", "stage_b"} & {t.name for t in spark.catalog.listTables()}
 
 
 def test_refresh_changed_clients(spark, scratch_dir):

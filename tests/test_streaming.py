@@ -104,3 +104,17 @@ def test_team_stream_splits_hot_staff(spark, data_root, scratch_dir):
     root, ck = f"{scratch_dir}/teams", f"{scratch_dir}/ck"
     S.start_service_teams(spark, src, folder, root, ck, settings=settings)
     assert _rows(read_bucketed(spark, root, TEAM_SCHEMA)) == _rows(P.service_team_rollup(src))
+
+
+def test_position_stream_reads_folder_tables(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    later, rest = _split_copy(f"{data_root}/sf0.001", f"{scratch_dir}/files", "holdings")
+    for name in SOURCE_SCHEMAS:
+        spark.read.parquet(table_path(f"{scratch_dir}/files", name)).repartition(2).write.parquet(
+            table_path(folder, name))
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    S.start_position_rows(spark, load_sources(spark, folder), folder, out, ck)
+    pq.write_table(rest, f"{table_path(folder, 'holdings')}/part-later.parquet")
+    src = load_sources(spark, folder)
+    S.start_position_rows(spark, src, folder, out, ck)
+    assert _rows(spark.read.parquet(out)) == _rows(P.position_base_join(src))
