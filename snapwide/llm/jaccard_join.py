@@ -5,8 +5,9 @@ join is exact and works in three steps.
 
 1. Candidates. Similar sets have similar sizes and differ in few elements. For
    each band of sizes, elements are dealt by hash into more parts than two
-   similar sets of that band can differ in, so such sets agree on a whole part.
-   Sets that share a part are gathered into clusters.
+   similar sets of that band can differ in, so such sets agree on whole parts.
+   Small parts, which unrelated sets may share, are left out as far as that
+   allows. Sets that share a part are gathered into clusters.
 2. Tiles. A cluster's sets are compared within tiles of a bounded number of
    rows and neighbouring sizes. Hashed bitmaps bound each overlap from above;
    only pairs that pass are intersected element by element. Pairs that are
@@ -58,30 +59,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 class Bands:
     """Size bands for a similarity of ``percent``, and the parts of each.
 
-    A pair belongs to the band of its smaller set. ``parts`` exceeds the
-    largest possible difference of such a pair by ``spare`` + 1, so a pair
-    agrees on a part with elements unless more than ``spare`` parts of both
-    are empty."""
+    A pair belongs to the band of its smaller set. Each differing element
+    spoils one part at most, so of ``used`` + n parts, where ``used`` exceeds
+    the largest possible difference, a pair agrees on n + 1. The largest of
+    these is among the ``used`` largest parts of both sets."""
 
     percent: int
     edges: np.ndarray = field(init=False)
     parts: np.ndarray = field(init=False)
-    spare: np.ndarray = field(init=False)
+    used: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        edges, parts, spare = [1], [], []
+        edges, parts, used = [1], [], []
         while edges[-1] < 1 << 40:
-            low, end = edges[-1], max(edges[-1] + 1, edges[-1] * 7 // 5)
+            end = max(edges[-1] + 1, edges[-1] * 7 // 6)
             largest = (end - 1) * 100 // self.percent
             differ = (100 - self.percent) * (end - 1 + largest) // (100 + self.percent)
-            extra = 0
-            for _ in range(20 if differ else 0):
-                empty = (differ + 1 + extra) * math.exp(-low / (differ + 1 + extra))
-                extra = max(extra, min(1 + differ // 8, math.ceil(empty + 4 * math.sqrt(empty))))
             edges.append(end)
-            parts.append(differ + 1 + extra if differ else 0)
-            spare.append(extra)
-        for name, values in (("edges", edges), ("parts", parts), ("spare", spare)):
+            used.append(differ + 1 if differ else 0)
+            parts.append(differ + 1 + -(-differ // 4))
+        for name, values in (("edges", edges), ("parts", parts), ("used", used)):
             object.__setattr__(self, name, np.array(values, np.int64))
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -96,7 +93,7 @@ def part_keys(sets: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.nda
     mixed = W.mix(sets)
     for down in range(int((top - low).max(initial=0)) + 1):
         band = top - down
-        used = np.flatnonzero((sizes > 0) & (band >= low) & (bands.parts[band] > 0))
+        used = np.flatnonzero((sizes > 0) & (band >= low) & (bands.used[band] > 0))
         if not len(used):
             continue
         text = np.repeat(used, sizes[used])
@@ -104,12 +101,17 @@ def part_keys(sets: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.nda
         parts = bands.parts[band]
         part = ((sets[at] >> np.uint64(32)) * parts[text].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         start = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (part[1:] != part[:-1])]))
-        place = (band[text[start]] << 40) + part[start]
-        texts.append(text[start])
-        keys.append(W.mix(np.add.reduceat(mixed[at], start) + place.astype(np.uint64) * _STEP))
-        filled = np.bincount(text[start], minlength=len(sizes))
-        for sparse in used[(parts - filled)[used] > bands.spare[band][used]].tolist():
-            empty = np.setdiff1d(np.arange(parts[sparse]), part[start][text[start] == sparse])
+        sums, text, part = np.add.reduceat(mixed[at], start), text[start], part[start]
+        order = np.lexsort((part, np.diff(np.append(start, len(at))), text))
+        filled = np.bincount(text, minlength=len(sizes))
+        behind = np.cumsum(filled)[text[order]] - np.arange(1, len(order) + 1)
+        largest = order[behind < bands.used[band[text[order]]]]
+        place = (band[text[largest]] << 40) + part[largest]
+        texts.append(text[largest])
+        keys.append(W.mix(sums[largest] + place.astype(np.uint64) * _STEP))
+        missing = bands.used[band] - filled
+        for sparse in used[missing[used] > 0].tolist():
+            empty = np.setdiff1d(np.arange(parts[sparse]), part[text == sparse])[-missing[sparse]:]
             texts.append(np.full(len(empty), sparse))
             keys.append(W.mix(((band[sparse] << 40) + empty).astype(np.uint64) * _STEP + np.uint64(1)))
     return np.concatenate(texts), np.concatenate(keys)
@@ -239,16 +241,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        nodes, sets = [], []
-        for chunk in table.column("set").chunks:
-            sets += [np.frombuffer(s, np.uint64) for s in chunk.to_pylist()]
-        nodes = table.column("node").to_numpy()
+        nodes, sets = table.column("node").to_numpy(), []
+        for texts in table.column("text").chunks:
+            for _, _, data, offsets in W.slices(texts):
+                found, first = shingle_sets(data, offsets, words)
+                sets += [found[a:b] for a, b in zip(first[:-1], first[1:])]
         _, once = np.unique(nodes, return_index=True)
         found = tile_links(nodes[once], [sets[k] for k in once], percent)
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    verified = (_sets(only_marked(rows, members, "row_key").join(members.select("row_key"), "row_key", "left_semi"), words)
-                .join(tiles.drop("row_key"), "node").select("cluster", "tile", "node", "set")
+    verified = (only_marked(rows.select("row_key", "text"), members, "row_key").join(tiles, "row_key")
+                .select("cluster", "tile", "node", "text")
                 .groupBy("cluster", "tile").applyInArrow(compare, "a long, b long"))
     groups = connected_components(verified)
     labelled = stage(signed.select("id", "row_key", "node", "n").join(groups, "node", "left")
@@ -275,16 +278,3 @@ def _neighbours(shared: DataFrame) -> DataFrame:
             key, node, some = keys[-1:], nodes[-1:], some or len(keys) > 0
 
     return shared.mapInArrow(pair, "a long, b long")
-
-
-def _sets(rows: DataFrame, size: int) -> DataFrame:
-    """(node, set) of each text, the set as packed 64-bit hashes."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in W.slices(batch.column(0)):
-                sets, first = shingle_sets(data, offsets, size)
-                packed = [sets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(set_nodes(sets, first)), pa.array(packed, pa.binary())],
-                                                 ["node", "set"])
-
-    return rows.select("text").mapInArrow(pack, "node long, set binary")
