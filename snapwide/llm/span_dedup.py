@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
-from snapwide.llm.staging import stage
+from snapwide.llm.staging import join_counted, stage
 
 _ENDS = np.isin(np.arange(256), list(b".!?\n")).astype(np.int64)
 
@@ -63,9 +63,10 @@ def repeated_runs(docs: DataFrame, min_sentences: int = 2, min_words: int = 20)
     found = stage(docs.select("id", "row_key", "text").mapInArrow(
         find, f"id {kind}, row_key long, start long, size long, span long"), "runs")
     place = F.struct("id", "row_key", "start")
-    repeated = (found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").select("span", "first"))
-    return (found.join(repeated, "span").where(place != F.col("first"))
+    repeated = stage(found.groupBy("span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"),
+                                               F.max(place).alias("last"))
+                     .where("first != last").select("span", "copies", "first"), "repeated")
+    return (join_counted(found, repeated, ["span"]).where(place != F.col("first"))
             .groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("runs")))
 
 
