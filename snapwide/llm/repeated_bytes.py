@@ -4,7 +4,8 @@ Burrows-Wheeler transforms.
 Repeats of ``length`` bytes are sought. Each window of that length belongs to
 the bin of its smallest 32-byte hash, so equal windows share a bin. Neighbouring
 windows of one bin form a piece of text. Bins that occur only once are dropped
-before any text moves, and equal pieces are joined into one.
+before any text moves, and equal pieces are joined into one. A bin that holds
+nothing but copies of one piece needs no further comparison.
 
 The rest is sorted in packs of whole bins. A symbol is a block of ``length`` / 8
 bytes, and a suffix goes on in steps of a block, so eight symbols cover a
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
-from snapwide.llm.staging import only_marked, stage
+from snapwide.llm.staging import join_counted, only_marked, stage
 
 _ANCHOR, _SYMBOLS = 32, 8
 _PACK_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
@@ -174,22 +175,29 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
                     if with_text:
                         a = offsets[text] + start
                         b = a + count + length - 1
-                        columns[1:] = [batch.column(0).take(pa.array(text + lo)), pa.array(start),
-                                    pa.array(W.byte_range_hashes(data, a, b).view(np.int64)),
+                        columns[2:] = [batch.column(0).take(pa.array(text + lo)), pa.array(start),
+                                    pa.array(W.byte_range_hashes(data, a, b).view(np.int64)), pa.array(b - a),
                                     pa.array([data[i:j].tobytes() for i, j in zip(a, b)], pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, names if with_text else ["bin", "again"])
         return cut_batches
 
-    names = ["bin", "row_key", "start", "piece", "bytes"]
+    names = ["bin", "again", "row_key", "start", "piece", "size", "bytes"]
     shared = (rows.mapInArrow(cut(False), "bin long, again boolean").groupBy("bin")
               .agg(F.count(F.lit(1)).alias("pieces"), F.max("again").alias("again")).where("pieces > 1 or again"))
     found = stage(only_marked(rows.mapInArrow(
-        cut(True), "bin long, row_key long, start long, piece long, bytes binary"), shared, "bin"), "pieces")
-
-    distinct = found.groupBy("bin", "piece").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "start")).alias("at"))
-    size = found.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    single = (found.join(distinct.select("bin", "piece", "at"), ["bin", "piece"])
+        cut(True), "bin long, again boolean, row_key long, start long, piece long, size long, bytes binary"),
+        shared, "bin"), "pieces")
+
+    distinct = stage(found.groupBy("bin", "piece").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("again").alias("again"), F.max("size").alias("size"),
+        F.min(F.struct("row_key", "start")).alias("at")), "distinct")
+    mixed = (distinct.groupBy("bin").agg(F.count(F.lit(1)).alias("pieces"), F.max("again").alias("again"))
+             .where("pieces > 1 or again"))
+    compared = stage(distinct.join(mixed, "bin", "left_semi").select("bin", "piece", "size", "at"), "compared")
+    size = compared.agg(F.sum("size")).first()[0] or 0
+    single = (only_marked(found.drop("size").withColumn("place", F.xxhash64("row_key", "start")),
+                          compared.select(F.xxhash64("at.row_key", "at.start").alias("place")), "place")
+              .join(compared, ["bin", "piece"])
               .where(F.struct("row_key", "start") == F.col("at")).dropDuplicates(["bin", "piece"])
               .select(F.pmod(F.xxhash64("bin"), F.lit(1 + size // _PACK_BYTES)).alias("pack"), "bin", "piece", "bytes"))
 
@@ -204,12 +212,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
             ["bin", "piece", "low", "high"])
 
     merged = single.groupBy("pack").applyInArrow(compare, "bin long, piece long, low long, high long")
-    several = distinct.where("copies > 1").select("bin", "piece")
-    begin = F.col("start")
-    spans = (found.join(merged, ["bin", "piece"])
-             .select("row_key", (begin + F.col("low")).alias("low"), (begin + F.col("high") + length - 1).alias("high"))
-             .unionByName(found.join(several, ["bin", "piece"])
-                          .select("row_key", begin.alias("low"), (begin + F.length("bytes")).alias("high")))
+    part = F.struct("low", (F.col("high") + length - 1).alias("high"))
+    repeats = stage(distinct.select("bin", "piece", "copies", "size").join(
+        merged.groupBy("bin", "piece").agg(F.collect_list(part).alias("parts")), ["bin", "piece"], "left")
+        .withColumn("parts", F.when(F.col("copies") > 1, F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("size").alias("high"))))
+                    .otherwise(F.col("parts"))).where("parts is not null").drop("size"), "repeats")
+    spans = (join_counted(found.select("bin", "piece", "row_key", "start"), repeats, ["bin", "piece"])
+             .select("row_key", "start", F.explode("parts").alias("part"))
+             .select("row_key", (F.col("start") + F.col("part.low")).alias("low"), (F.col("start") + F.col("part.high")).alias("high"))
              .groupBy("row_key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
