@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
+from snapwide.plans import history as H
 from snapwide.plans import incremental as I
+from snapwide.plans import organizations as O
 from snapwide.plans import positions as P
 from snapwide.plans import reports as R
 from snapwide.plans import tables as T
@@ -25,7 +27,7 @@ from snapwide.plans.sql import SCHEDULED_RUN_TS
 from snapwide.operators.schema import BASE_SCHEMA, TEAM_SCHEMA
 from snapwide.session import default_table_path
 from snapwide.sources.storage import read_bucketed, store_result
-from snapwide.sources.tables import load_sources
+from snapwide.sources.tables import load_sources, read_history
 
 RUN_TS = dt.datetime.fromisoformat(SCHEDULED_RUN_TS)
 
@@ -238,3 +240,19 @@ def search_index_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON search document per snapshot row, with its id and lane."""
     snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)
     return I.search_documents(snap)
+
+
+def client_position_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions and market value per client and day over published versions."""
+    return H.client_position_history(*read_history(spark, folder))
+
+
+def client_holding_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the periods in which each client held each security."""
+    periods = H.client_holding_periods(*read_history(spark, folder))
+    return store_result(periods, default_table_path(spark, "client_holding_periods", folder))
+
+
+def organization_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets under each organisation and all those below it."""
+    return O.organization_assets(load_sources(spark, folder))

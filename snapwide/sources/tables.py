@@ -157,3 +157,10 @@ def load_sources(spark: SparkSession, folder: str) -> SourceTables:
     raw = {name: scan_source(spark, folder, name) for name in SOURCE_SCHEMAS}
     return SourceTables(**{name: _normalise(df, SOURCE_SCHEMAS[name])
                            for name, df in raw.items()}, raw=raw)
+
+
+def read_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The log of snapshot versions and the positions in each, as stored."""
+    versions, positions = (spark.read.parquet(f"{folder.rstrip('/')}/{table_files(name)}")
+                           for name in ("snapshot_versions", "version_positions"))
+    return versions, positions
