@@ -38,8 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """Of documents that share 80 % of their five-word sequences, keep the one
     with the smallest id. Documents without words are all kept."""
     groups = stage(near_duplicate_groups(docs, words=5, percent=80).where("n_shingles > 0"), "groups")
-    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first"))
-    dropped = groups.join(first, "component").where("row_key != first").select("row_key").distinct()
+    dropped = groups.where("row_key != first_key").select("row_key").distinct()
     kept = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(
         dropped.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_anti")
     if groups.groupBy("row_key").count().where("count > 1").limit(1).count():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwide.llm.staging import stage
+from snapwide.llm.staging import join_counted, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())) != seen:
         seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = both.groupBy("a").agg(F.count_if(F.col("b") > F.col("a")).alias("copies"),
+                                       F.least(F.min("b"), F.first("a")).alias("low"))
+        large = join_counted(both.where("b > a"), lowest, ["a"]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(lowest, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))

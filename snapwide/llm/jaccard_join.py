@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
 from snapwide.llm.components import connected_components
-from snapwide.llm.staging import only_marked, stage
+from snapwide.llm.staging import join_counted, only_marked, stage
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -220,8 +220,8 @@ def _tiles(members: DataFrame, percent: int, rows: int) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text", tile_rows: int = 2000) -> DataFrame:
     """One row per document: id, ``row_key`` (hash of id and text),
-    ``n_shingles``, ``component`` (a name of its group) and ``component_id``,
-    the smallest id among all documents reachable by links.
+    ``n_shingles``, ``component_id``, the smallest id among all documents
+    reachable by links, and ``first_key``, the row key of the document with it.
 
     Words are what ASCII blanks separate, with A-Z in lower case. Texts that
     are NULL or without words have no n-grams and link with nothing; their
@@ -235,8 +235,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     shared = (signed.select("node", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "node"))
     links = (_neighbours(shared).unionByName(signed.select(F.col("node").alias("a"), F.explode("links").alias("b"))))
     clusters = connected_components(links).withColumnRenamed("component", "cluster")
-    members = stage(signed.join(clusters, "node").groupBy("cluster", "node", "n")
-                    .agg(F.min("row_key").alias("row_key")), "members")
+    nodes = stage(signed.where("n > 0").groupBy("node").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("n").alias("n"),
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")).alias("first")), "nodes")
+    members = stage(nodes.join(clusters, "node").select("cluster", "node", "n", "first.row_key"), "members")
     tiles = _tiles(members, percent, tile_rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,14 +255,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     verified = (only_marked(rows.select("row_key", "text"), members, "row_key").join(tiles, "row_key")
                 .select("cluster", "tile", "node", "text")
                 .groupBy("cluster", "tile").applyInArrow(compare, "a long, b long"))
-    groups = connected_components(verified)
-    labelled = stage(signed.select("id", "row_key", "node", "n").join(groups, "node", "left")
-                     .withColumn("label", F.coalesce("component", "node")), "labelled")
-    names = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
-    named = labelled.where("n > 0").join(names, "label")
-    alone = labelled.where("n = 0").withColumn("component_id", F.col("id"))
-    return named.unionByName(alone).select(F.col("id").alias(id_col), "row_key", F.col("n").alias("n_shingles"),
-                                           F.col("label").alias("component"), "component_id")
+    linked = stage(nodes.join(connected_components(verified), "node").select("component", "node", "first"), "linked")
+    firsts = stage(linked.groupBy("component").agg(F.count(F.lit(1)).alias("copies"), F.min("first").alias("lowest")),
+                   "firsts")
+    named = join_counted(linked.select("component", "node"), firsts, ["component"])
+    groups = stage(nodes.join(named, "node", "left").select(
+        "node", F.col("rows").alias("copies"), F.coalesce("lowest", "first").alias("lowest")), "groups")
+    out = (F.col("id").alias(id_col), "row_key", F.col("n").alias("n_shingles"))
+    documents = signed.select("id", "row_key", "node", "n")
+    grouped = join_counted(documents.where("n > 0"), groups, ["node"]).select(
+        *out, F.col("lowest.id").alias("component_id"), F.col("lowest.row_key").alias("first_key"))
+    return grouped.unionByName(documents.where("n = 0").select(
+        *out, F.col("id").alias("component_id"), F.col("row_key").alias("first_key")))
 
 
 def _neighbours(shared: DataFrame) -> DataFrame:
