@@ -14,6 +14,9 @@ Two transforms are merged without sorting their suffixes again: an interleave of
 the two is refined by one symbol per round, by a stable sort of the symbols that
 precede the suffixes. The rounds also yield the intervals of suffixes with a
 common prefix; after eight rounds an interval of two or more is a repeat.
+
+A bin larger than a pack, such as that of a passage with very many different
+surroundings, would not fit into one task. Its windows are compared by hash.
 """
 
 from __future__ import annotations
@@ -23,14 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
 from snapwide.llm.staging import join_counted, only_marked, stage
 
 _ANCHOR, _SYMBOLS = 32, 8
-_PACK_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
+_PACK_BYTES, _SHARD_BYTES = 1 << 20, 1 << 19
 
 
 def _sliding_min(h: np.ndarray, width: int) -> np.ndarray:
@@ -154,8 +157,33 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
+def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """(bin, piece, low, high): the runs of windows of each piece that also
+    stand elsewhere in ``texts`` (bin, piece, bytes)."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 256):
+                some = batch.slice(lo, 256)
+                found = some.column(2).to_pylist()
+                sizes = np.array([len(t) for t in found])
+                counts = sizes - length + 1
+                row = np.repeat(np.arange(len(found)), counts)
+                low = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+                at = low + (np.cumsum(sizes) - sizes)[row]
+                window = W.byte_range_hashes(np.frombuffer(b"".join(found), np.uint8), at, at + length)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0).take(pa.array(row)), some.column(1).take(pa.array(row)), pa.array(low),
+                     pa.array(window.view(np.int64))], ["bin", "piece", "low", "window"])
+
+    windows = stage(texts.mapInArrow(hashes, "bin long, piece long, low long, window long"), "windows")
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    place = F.row_number().over(Window.partitionBy("bin", "piece").orderBy("low"))
+    return (join_counted(windows, repeated, ["window"]).withColumn("run", F.col("low") - place)
+            .groupBy("bin", "piece", "run").agg(F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("run"))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", pack_bytes: int = _PACK_BYTES) -> DataFrame:
     """Per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``,
     the UTF-8 bytes that are left.
 
@@ -191,15 +219,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     distinct = stage(found.groupBy("bin", "piece").agg(
         F.count(F.lit(1)).alias("copies"), F.max("again").alias("again"), F.max("size").alias("size"),
         F.min(F.struct("row_key", "start")).alias("at")), "distinct")
-    mixed = (distinct.groupBy("bin").agg(F.count(F.lit(1)).alias("pieces"), F.max("again").alias("again"))
-             .where("pieces > 1 or again"))
-    compared = stage(distinct.join(mixed, "bin", "left_semi").select("bin", "piece", "size", "at"), "compared")
-    size = compared.agg(F.sum("size")).first()[0] or 0
-    single = (only_marked(found.drop("size").withColumn("place", F.xxhash64("row_key", "start")),
-                          compared.select(F.xxhash64("at.row_key", "at.start").alias("place")), "place")
-              .join(compared, ["bin", "piece"])
-              .where(F.struct("row_key", "start") == F.col("at")).dropDuplicates(["bin", "piece"])
-              .select(F.pmod(F.xxhash64("bin"), F.lit(1 + size // _PACK_BYTES)).alias("pack"), "bin", "piece", "bytes"))
+    mixed = (distinct.groupBy("bin").agg(F.count(F.lit(1)).alias("copies"), F.max("again").alias("again"),
+                                         (F.sum("size") > pack_bytes).alias("large"))
+             .where("copies > 1 or again").drop("again"))
+    compared = stage(join_counted(distinct.select("bin", "piece", "size", "at"), mixed, ["bin"]), "compared")
+    size = compared.where("not large").agg(F.sum("size")).first()[0] or 0
+
+    def texts(chosen: DataFrame) -> DataFrame:
+        """(bin, piece, bytes) of the chosen pieces, from one copy of each."""
+        return (only_marked(found.drop("size").withColumn("place", F.xxhash64("row_key", "start")),
+                            chosen.select(F.xxhash64("at.row_key", "at.start").alias("place")), "place")
+                .join(chosen, ["bin", "piece"])
+                .where(F.struct("row_key", "start") == F.col("at")).dropDuplicates(["bin", "piece"])
+                .select("bin", "piece", "bytes"))
+
+    single = (texts(compared.where("not large"))
+              .select(F.pmod(F.xxhash64("bin"), F.lit(1 + size // pack_bytes)).alias("pack"), "bin", "piece", "bytes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -212,6 +247,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
             ["bin", "piece", "low", "high"])
 
     merged = single.groupBy("pack").applyInArrow(compare, "bin long, piece long, low long, high long")
+    merged = merged.unionByName(_repeated_windows(texts(compared.where("large")), length))
     part = F.struct("low", (F.col("high") + length - 1).alias("high"))
     repeats = stage(distinct.select("bin", "piece", "copies", "size").join(
         merged.groupBy("bin", "piece").agg(F.collect_list(part).alias("parts")), ["bin", "piece"], "left")

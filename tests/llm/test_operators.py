@@ -130,7 +130,8 @@ def test_connected_components(spark, empty):
     assert all(c == 100 for n, c in found.items() if n >= 100)
 
 
-def test_repeated_bytes_equal_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("pack_bytes", [1 << 20, 600])
+def test_repeated_bytes_equal_brute_force(docs, rows, empty, pack_bytes):
     length = 400
     texts = [(t or "").encode() for _, t in rows]
     seen = collections.Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
@@ -141,7 +142,7 @@ def test_repeated_bytes_equal_brute_force(docs, rows, empty):
             if seen[t[k:k + length]] > 1:
                 gone[k:k + length] = True
         want.append((i or -1, len(t), int(gone.sum()), np.frombuffer(t, np.uint8)[~gone].tobytes()))
-    found = remove_repeated_bytes(docs).collect()
+    found = remove_repeated_bytes(docs, pack_bytes=pack_bytes).collect()
     assert sorted((r.doc_id or -1, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == sorted(want)
     assert remove_repeated_bytes(empty).count() == 0
 
