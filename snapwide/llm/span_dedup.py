@@ -1,8 +1,11 @@
 """Passages that repeat across documents, found as runs of sentences.
 
-From each sentence on, the shortest run of several sentences with enough words
-is hashed. All runs are joined by hash; of equal runs the first one stays, in
-order of document id and place, and the sentences of all others are removed.
+For each sentence, the shortest runs of several sentences with enough words that
+start there and that end there are hashed. In a repeated passage the runs of the
+first kind reach from its start to where the last of them begins, and the run
+that ends with the passage covers the rest. All runs are joined by hash; of equal
+runs the first one stays, in order of document id and place, and the sentences of
+all others are removed.
 """
 
 from __future__ import annotations
@@ -39,10 +42,13 @@ def runs(data: np.ndarray, offsets: np.ndarray, min_sentences: int,
     found, begins, first = sentences(data, offsets)
     count = len(begins) - 1
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    start = np.arange(count)
+    start, last = np.arange(count), np.arange(1, count + 1)
     end = np.maximum(start + min_sentences, np.searchsorted(begins, begins[:-1] + min_words))
-    whole = np.flatnonzero(end <= first[text + 1])
-    start, end, text = start[whole], end[whole], text[whole]
+    back = np.minimum(last - min_sentences, np.searchsorted(begins, begins[1:] - min_words, "right") - 1)
+    ahead, behind = end <= first[text + 1], back >= first[text]
+    behind[behind] = end[back[behind]] != last[behind]  # the others are runs of the first kind too
+    start, end = np.concatenate([start[ahead], back[behind]]), np.concatenate([end[ahead], last[behind]])
+    text = np.concatenate([text[ahead], text[behind]])
     spans = W.range_hashes(found.hashes(), begins[start], begins[end])
     return text, start - first[text], end - start, spans
 

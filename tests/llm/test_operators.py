@@ -168,6 +168,16 @@ def test_repeated_runs_keep_the_first(spark):
     assert found[4].text is None and found[5].text == ""
 
 
+@pytest.mark.parametrize("lengths", [(15, 6, 10), (10, 6, 15), (3, 18, 2, 2, 17, 1), (19, 1), (40, 2, 3, 4)])
+def test_repeated_runs_are_removed_to_their_last_sentence(spark, lengths):
+    rng = random.Random(10)
+    passage = " ".join(sentence(rng, n) for n in lengths)
+    before, after = sentence(rng, 7), sentence(rng, 8)
+    table = spark.createDataFrame([(1, passage), (2, f"{before} {passage} {after}")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_runs(table).collect()}
+    assert found == {1: (passage, 0), 2: (f"{before} {after}", len(lengths))}
+
+
 def test_leaks_with_changed_parameters(spark, docs):
     item = ("A train leaves the station with 12 wagons at noon and then Anna counts 12 more wagons "
             "before the train reaches the old bridge after 30 km of track.")
