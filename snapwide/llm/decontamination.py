@@ -39,10 +39,22 @@ class LeakSettings:
     block_windows: int = 1_000_000
 
 
+def _kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Letters and digits make words; so do points and commas between digits."""
+    kinds = W.LETTERS_AND_MARKS[data] & 1
+    if len(data) > 2:
+        digit = (data >= 48) & (data <= 57)
+        inside = np.zeros(len(data) + 1, bool)
+        inside[1:-2] = digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))
+        inside[offsets] = inside[offsets - 1] = False
+        kinds[inside[:-1]] = 1
+    return kinds
+
+
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template words, the words' own hashes, and each text's first word. A
     capitalised word is a name unless it starts a sentence."""
-    found = W.find_words(data, offsets, W.LETTERS_AND_MARKS[data] & 1)
+    found = W.find_words(data, offsets, _kinds(data, offsets))
     own = found.hashes()
     if not len(own):
         return own, own, found.first

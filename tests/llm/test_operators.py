@@ -192,6 +192,18 @@ def test_leaks_with_changed_parameters(spark, docs):
     assert mark_leaks(docs, items.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def found_items(spark, items: list[str], texts: list[str]) -> list[list[int]]:
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    marked = mark_leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return [[x.item_id for x in r.leaks] for r in sorted(marked, key=lambda r: r.doc_id)]
+
+
+def test_leaks_with_changed_decimals_and_thousands(spark):
+    item = "a pen costs 2.50 coins and a book costs 3.50 coins so how much do 1,000 pens and 2,000 books cost"
+    changed = item.replace("2.50", "4.25").replace("3.50", "5.75").replace("1,000", "3,125").replace("2,000", "4,250")
+    assert found_items(spark, [item], [changed, changed.replace("4.25", "4"), "ends in 12.", "5 begins"]) == [[0], [0], [], []]
+
+
 def test_shards(spark, docs, rows, empty):
     placed = assign_shards(docs, shard_tree(), rows_per_task=2).collect()
     slots = collections.defaultdict(list)
