@@ -1,14 +1,20 @@
 """Benchmark items that occur in a corpus, also with changed parameters.
 
-Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words are looked up in a table of the
-benchmark's windows. Hits on one alignment of an item and a text count together
-if their slots are consistent, that is, if equal values in the item stand for
-equal values in the text.
+Texts are read in two ways: as their words without regard to case, and as
+templates, in which numbers, names and units are typed placeholders. Windows of
+both are looked up among the benchmark's windows. The first way finds copies word
+for word, however short or written, the second those with changed parameters.
+
+Hits on one alignment of an item and a text count together if their slots are
+consistent, that is, if equal values in the item stand for equal values in the
+text.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,15 +29,15 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l s sec min h hr hrs hours
          "meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters litres dollars "
          "cents euros percent degrees").split()
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
-_STEP = np.uint64(0xA24BAED4963EE407)
+_THOUSANDS, _DECIMAL = re.compile(rb"\d{1,3}(,\d{3})+(\.\d+)?"), re.compile(rb"\d+\.\d+")
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?:\n")).astype(np.int64)
 LEAKS = "array<struct<item_id:bigint,share:double>>"
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """``window`` words make a window, of which ``literal`` at least are not
-    placeholders. ``share`` of an item's windows make a leak."""
+    """``window`` words make a window; in a template, ``literal`` of them at
+    least are not placeholders. ``share`` of an item's windows make a leak."""
 
     window: int = 8
     literal: int = 4
@@ -51,24 +57,61 @@ def _kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the words' own hashes, and each text's first word. A
-    capitalised word is a name unless it starts a sentence."""
-    found = W.find_words(data, offsets, _kinds(data, offsets))
-    own = found.hashes()
-    if not len(own):
-        return own, own, found.first
-    lead = data[found.starts]
-    number = (lead >= 48) & (lead <= 57)
-    ended = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
-    starts_sentence = np.ones(len(own), bool)
-    starts_sentence[1:] = ended[found.starts[1:]] > ended[found.ends[:-1]]
-    starts_sentence[found.first[:-1][np.diff(found.first) > 0]] = True
-    second = data[np.minimum(found.starts + 1, found.ends - 1)]
-    name = (lead >= 65) & (lead <= 90) & ~((second >= 65) & (second <= 90)) & ~starts_sentence
-    unit = np.zeros(len(own), bool)
-    unit[1:] = number[:-1] & np.isin(own[1:], _unit_hashes())
-    return np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], own), own, found.first
+@dataclass
+class Reading:
+    """The words of some texts, read in one way. ``codes`` are compared;
+    ``at`` is the place of each among the plain words, with their number at the
+    end; ``first`` is each text's first."""
+
+    codes: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+
+    def windows(self, size: int, literal: int) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, hash) of every window that lies in one text and has
+        ``literal`` words that are no placeholders."""
+        text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        plain = np.concatenate([[0], np.cumsum(self.codes > _UNIT)])
+        start = np.arange(max(0, len(self.codes) - size + 1))
+        start = start[(text[start] == text[start + size - 1]) & (plain[start + size] - plain[start] >= literal)]
+        return start, W.range_hashes(self.codes, start, start + size)
+
+
+class Texts:
+    """Some texts as plain words and as templates. A capitalised word is a name
+    unless it starts a sentence."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self.data, self.words = data, W.find_words(data, offsets, _kinds(data, offsets))
+        found, own = self.words, self.words.hashes()
+        n = len(own)
+        lead = data[found.starts]
+        number = (lead >= 48) & (lead <= 57)
+        ended = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[data])])
+        starts_sentence = np.ones(n, bool)
+        starts_sentence[1:] = ended[found.starts[1:]] > ended[found.ends[:-1]]
+        text_starts = found.first[:-1][np.diff(found.first) > 0]
+        starts_sentence[text_starts] = True
+        second = data[np.minimum(found.starts + 1, found.ends - 1)]
+        name = (lead >= 65) & (lead <= 90) & ~((second >= 65) & (second <= 90)) & ~starts_sentence
+        unit = np.zeros(n, bool)
+        unit[1:] = number[:-1] & np.isin(own[1:], _unit_hashes())
+        self.codes = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], own)
+        opens = np.ones(n, bool)
+        at = np.flatnonzero(opens)
+        self.plain = Reading(own, np.arange(n + 1), found.first)
+        self.template = Reading(self.codes[at], np.append(at, n), np.searchsorted(at, found.first))
+
+    def value(self, start: int, end: int) -> tuple[bytes, ...]:
+        """What some words stand for: case, thousands marks and closing zeros
+        of decimals make no difference."""
+        out = []
+        for k in range(start, end):
+            word = self.data[self.words.starts[k]:self.words.ends[k]].tobytes().lower()
+            if _THOUSANDS.fullmatch(word):
+                word = word.replace(b",", b"")
+            out.append(word.rstrip(b"0").rstrip(b".") if _DECIMAL.fullmatch(word) else word)
+        return tuple(out)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -76,71 +119,109 @@ def _unit_hashes() -> np.ndarray:
     return W.find_words(data, np.array([0, len(data)])).hashes()
 
 
-def _windows(words: np.ndarray, first: np.ndarray, s: LeakSettings, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of every usable window that lies in one text."""
-    if len(words) < size:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    chain = words
-    for n in range(1, size):
-        chain = W.mix(chain[:-1] * _STEP + words[n:])
-    literal = np.concatenate([[0], np.cumsum(words > _UNIT)])
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at = np.flatnonzero((text[:len(chain)] == text[size - 1:])
-                        & (literal[size:] - literal[:-size] >= min(s.literal, size)))
-    return at, chain[at]
-
-
-class BenchmarkIndex:
-    """The windows of a block of benchmark items, sorted by hash. An item of
+class _Lookup:
+    """The windows of all items, read in one way and sorted by hash. An item of
     fewer words than a window is one window of its own length."""
 
-    def __init__(self, items: list[tuple[int, str]], s: LeakSettings) -> None:
-        texts = [(t or "").encode() for _, t in items]
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        words, self.own, self.first = templates(data, np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
-        self.ids, self.settings = np.array([i for i, _ in items], np.int64), s
-        self.words, counts = words, np.diff(self.first)
-        item = np.repeat(np.arange(len(items)), counts)
-        length = np.minimum(counts, s.window)
-        self.sizes = [int(n) for n in np.unique(length) if n >= s.literal]
+    def __init__(self, items: Reading, window: int, literal: int) -> None:
+        self.items, self.literal, counts = items, literal, np.diff(items.first)
+        self.item = np.repeat(np.arange(len(counts)), counts)
+        self.length = np.minimum(counts, window)
+        self.sizes = [int(n) for n in np.unique(self.length) if n >= max(1, literal)]
         at, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for size in self.sizes:
-            a, k = _windows(words, self.first, s, size)
-            right = length[item[a]] == size
+            a, k = items.windows(size, literal)
+            right = self.length[self.item[a]] == size
             at.append(a[right])
             keys.append(k[right])
         order = np.argsort(np.concatenate(keys), kind="stable")
         self.at, self.keys = np.concatenate(at)[order], np.concatenate(keys)[order]
-        self.item = item
-        self.total = np.bincount(item[self.at], minlength=len(items))
+        self.total = np.bincount(self.item[self.at], minlength=len(counts))
         self.near = np.zeros(1 << 22, bool)
         self.near[(self.keys >> np.uint64(42)).astype(np.int64)] = True
 
-    def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, float]]:
-        """For each text, the leaked items and the share of their windows."""
-        out: list[dict[int, float]] = [{} for _ in offsets[1:]]
-        words, own, first = templates(data, offsets)
-        hits: dict[tuple[int, int], set[int]] = {}  # window starts by item and shift
+    def hits(self, texts: Reading) -> Iterator[tuple[int, int, int]]:
+        """(item, window's place in the items, its place in the texts)."""
         for size in self.sizes:
-            at, keys = _windows(words, first, self.settings, size)
+            at, keys = texts.windows(size, self.literal)
             near = self.near[(keys >> np.uint64(42)).astype(np.int64)]
             at, keys = at[near], keys[near]
             low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
             for a, lo, hi in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
                 for b in self.at[lo:hi].tolist():
-                    hits.setdefault((int(self.item[b]), a - b), set()).add(b)
-        for (item, shift), starts in hits.items():
-            size = min(int(self.first[item + 1] - self.first[item]), self.settings.window)
-            places = np.unique(np.add.outer(np.array(sorted(starts)), np.arange(size)))
-            text = int(np.searchsorted(first, places[0] + shift, "right")) - 1
-            slots = places[self.words[places] <= _UNIT]
-            pairs = {*zip(self.own[slots].tolist(), own[slots + shift].tolist())}
-            share = len(starts) / int(self.total[item])
-            if share >= self.settings.share and len({a for a, _ in pairs}) == len(pairs):
-                key = int(self.ids[item])
+                    if self.length[self.item[b]] == size:
+                        yield int(self.item[b]), b, a
+
+
+class BenchmarkIndex:
+    """The windows of a block of benchmark items."""
+
+    def __init__(self, items: list[tuple[int, str]], s: LeakSettings) -> None:
+        texts = [t.encode() for _, t in items]
+        offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
+        self.ids, self.settings = [i for i, _ in items], s
+        self.items = Texts(np.frombuffer(b"".join(texts), np.uint8), offsets)
+        self.lookups = _Lookup(self.items.plain, s.window, 0), _Lookup(self.items.template, s.window, s.literal)
+
+    def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, float]]:
+        """For each text, the leaked items and the share of their windows."""
+        out: list[dict[int, float]] = [{} for _ in offsets[1:]]
+        texts = Texts(data, offsets)
+        text_of = texts.words.texts()
+        # By text and item, then by shift: for each way of reading, where in the text the item's windows stand.
+        found: dict[tuple[int, int], dict[int, tuple[dict[int, int], dict[int, int]]]] = {}
+        for way, (lookup, read) in enumerate(zip(self.lookups, (texts.plain, texts.template))):
+            for item, b, a in lookup.hits(read):
+                word = int(read.at[a])
+                shifts = found.setdefault((int(text_of[word]), item), {})
+                shifts.setdefault(word - int(lookup.items.at[b]), ({}, {}))[way][b] = a
+        for (text, item), shifts in found.items():
+            share = self._share(item, shifts, texts)
+            if share >= self.settings.share:
+                key = self.ids[item]
                 out[text][key] = max(share, out[text].get(key, 0.0))
         return out
 
+    def _share(self, item: int, shifts: dict[int, tuple[dict[int, int], dict[int, int]]], texts: Texts) -> float:
+        """The largest share of an item's windows on one alignment."""
+        reach = 0
+        order, best = sorted(shifts), 0.0
+        slots: dict[int, dict | None] = {}
+        totals = [max(1, int(lookup.total[item])) for lookup in self.lookups]
+        for seed in sorted(shifts, key=lambda k: -sum(map(len, shifts[k]))):
+            near = order[bisect_left(order, seed - reach):bisect_right(order, seed + reach)]
+            most = max(sum(len(shifts[k][way]) for k in near) / totals[way] for way in (0, 1))
+            if best == 1 or most <= best or most < self.settings.share:
+                continue
+            values: dict = {}
+            seen: tuple[set[int], set[int]] = (set(), set())
+            for k in sorted(near, key=lambda k: abs(k - seed)):
+                if k not in slots:
+                    slots[k] = self._slots(shifts[k], texts)
+                more = slots[k]
+                if more is not None and all(values.get(a, b) == b for a, b in more.items()):
+                    values |= more
+                    for way in (0, 1):
+                        seen[way].update(shifts[k][way])
+                elif k == seed:
+                    break
+            best = max(best, *(len(seen[way]) / totals[way] for way in (0, 1)))
+        return best
+
+    def _slots(self, hits: tuple[dict[int, int], dict[int, int]], texts: Texts) -> dict | None:
+        """The values in the text by those in the item, or None if one value
+        of the item stands for several."""
+        out: dict = {}
+        for lookup, read, places in zip(self.lookups, (texts.plain, texts.template), hits):
+            pairs = {(b + n, a + n) for b, a in places.items() for n in range(int(lookup.length[lookup.item[b]]))}
+            for b, a in pairs:
+                start, end = int(lookup.items.at[b]), int(lookup.items.at[b + 1])
+                if self.items.codes[start] <= _UNIT:
+                    value = texts.value(int(read.at[a]), int(read.at[a + 1]))
+                    if out.setdefault(self.items.value(start, end), value) != value:
+                        return None
+        return out
+
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -149,8 +230,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
     The benchmark is taken in blocks of about ``block_windows`` windows, and
     the texts are matched with one block after another, so no table grows with
-    the benchmark. Items without an id or with fewer words than ``literal``
-    are passed over. NULL and empty texts hold nothing. A column named
+    the benchmark. Items without an id or without words are passed over. NULL and empty texts hold nothing. A column named
     ``leaks`` is replaced."""
     items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
     size = items.agg(F.sum(F.length(item_text_col))).first()[0] or 0

@@ -204,6 +204,14 @@ def test_leaks_with_changed_decimals_and_thousands(spark):
     assert found_items(spark, [item], [changed, changed.replace("4.25", "4"), "ends in 12.", "5 begins"]) == [[0], [0], [], []]
 
 
+def test_short_items_and_copies_in_other_case_are_leaks(spark):
+    items = ["What is 48 + 127 * 3 - 15?", "Define entropy.",
+             "Yesterday Anna met Boris in Paris and Clara saw Dmitri in London before Elena called Felix from Rome"]
+    texts = [f"First this. {items[0]} Then that.", "please DEFINE entropy now", items[2].lower(), items[2].upper(),
+             "What is 48 and 127?", "entropy, define"]
+    assert found_items(spark, items, texts) == [[0], [1], [2], [2], [], []]
+
+
 def test_shards(spark, docs, rows, empty):
     placed = assign_shards(docs, shard_tree(), rows_per_task=2).collect()
     slots = collections.defaultdict(list)
