@@ -7,7 +7,8 @@ for word, however short or written, the second those with changed parameters.
 
 Hits on one alignment of an item and a text count together if their slots are
 consistent, that is, if equal values in the item stand for equal values in the
-text.
+text. An added or dropped word shifts the alignment, so the windows found on
+neighbouring alignments are added up.
 """
 
 from __future__ import annotations
@@ -79,7 +80,8 @@ class Reading:
 
 class Texts:
     """Some texts as plain words and as templates. A capitalised word is a name
-    unless it starts a sentence."""
+    unless it starts a sentence. Adjoining numbers, and adjoining names, are one
+    placeholder."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         self.data, self.words = data, W.find_words(data, offsets, _kinds(data, offsets))
@@ -98,6 +100,8 @@ class Texts:
         unit[1:] = number[:-1] & np.isin(own[1:], _unit_hashes())
         self.codes = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], own)
         opens = np.ones(n, bool)
+        opens[1:] = (self.codes[1:] != self.codes[:-1]) | (self.codes[1:] > _NAME)
+        opens[text_starts] = True
         at = np.flatnonzero(opens)
         self.plain = Reading(own, np.arange(n + 1), found.first)
         self.template = Reading(self.codes[at], np.append(at, n), np.searchsorted(at, found.first))
@@ -183,8 +187,10 @@ class BenchmarkIndex:
         return out
 
     def _share(self, item: int, shifts: dict[int, tuple[dict[int, int], dict[int, int]]], texts: Texts) -> float:
-        """The largest share of an item's windows on one alignment."""
-        reach = 0
+        """The largest share of an item's windows in one stretch of a text.
+        Alignments that differ by up to half the item's length are added to the
+        one with most hits, the nearest first, where their slots agree."""
+        reach = int(self.items.words.first[item + 1] - self.items.words.first[item]) // 2
         order, best = sorted(shifts), 0.0
         slots: dict[int, dict | None] = {}
         totals = [max(1, int(lookup.total[item])) for lookup in self.lookups]

@@ -212,6 +212,17 @@ def test_short_items_and_copies_in_other_case_are_leaks(spark):
     assert found_items(spark, items, texts) == [[0], [1], [2], [2], [], []]
 
 
+def test_leaks_with_added_words_and_longer_names(spark):
+    item = ("A shop sells red pens for 2.50 coins each and blue pens for 3.50 coins each so how many coins "
+            "does Anna pay there for six red pens and nine blue pens")
+    words = item.split()
+    added = " ".join([*words[:15], "lovely", *words[15:]])
+    dropped = " ".join([*words[:15], *words[16:]])
+    changed = item.replace("2.50", "4").replace("3.50", "7").replace("Anna", "Maria Lopez")
+    other = "A shop sells red pens for 4 coins each " + " ".join(VOCABULARY[:40])
+    assert found_items(spark, [item], [added, dropped, changed, other]) == [[0], [0], [0], []]
+
+
 def test_shards(spark, docs, rows, empty):
     placed = assign_shards(docs, shard_tree(), rows_per_task=2).collect()
     slots = collections.defaultdict(list)
