@@ -54,8 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out toxic and low-quality text to its share of the mix. A document
-    is kept once or not at all: rates above one do not repeat it."""
-    mixed = mix_documents(docs, _table(spark, folder, "labels"), F.lit(True))
+    is kept once or not at all, so text below its share is not raised."""
+    mixed = mix_documents(docs, _table(spark, folder, "labels"), F.lit(True), grow=False)
     return mixed.where(copies(F.col("rate"), "doc_id", "text") > 0).select(docs.columns)
 
 

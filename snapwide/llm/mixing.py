@@ -47,15 +47,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, usable: Column) -> Dat
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, usable: Column,
-                  targets: dict[str, float] = TARGETS) -> DataFrame:
+                  targets: dict[str, float] = TARGETS, grow: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``posteriors`` and ``rate``, such
-    that clean texts keep their tokens and the other domains come down to their
-    ``targets``; what is below its target already stays.
+    that clean texts keep their tokens and the other domains meet their
+    ``targets``. Without ``grow``, what is below its target already stays.
     Columns of those names are replaced. NULL and empty texts hold no tokens
     and get the rate of their posteriors."""
     scored = domain_posteriors(docs, labels, usable).withColumn("n_tokens", count_words("text"))
     rate = fit_rates(stage(scored.select("n_tokens", "posteriors"), "domains"), list(targets.values()), anchor=0,
-                     grow=False)
+                     grow=grow)
     return scored.withColumn("rate", rate)
 
 

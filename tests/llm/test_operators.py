@@ -270,6 +270,23 @@ def test_rates_meet_targets(spark, empty):
     assert np.allclose(totals, found.n_tokens.sum() * np.array([0.8, 0.15, 0.05]), atol=2e-3 * found.n_tokens.sum())
 
 
+def test_scarce_domains_are_raised_to_their_targets(spark):
+    rng = random.Random(6)
+    data = []
+    for k in range(400):
+        text = " ".join(sentence(rng, 8) for _ in range(6))
+        text = " ".join(w + "!!" for w in text.split()) if k % 10 == 0 else text
+        data.append((k, text + " you horrid wretch" if k % 20 == 1 else text, int(k % 10 != 0), int(k % 20 == 1)))
+    table = spark.createDataFrame(data, "doc_id long, text string, quality int, toxic int")
+    targets = {"clean": 0.5, "low_quality": 0.3, "toxic": 0.2}
+    for grow in (True, False):
+        found = mixing.mix_documents(table.select("doc_id", "text"), table.drop("text"), F.lit(True), targets, grow).toPandas()
+        tokens = np.stack(found.posteriors) * found.n_tokens.to_numpy()[:, None]
+        now, mixed = tokens.sum(0), (tokens * found.rate.to_numpy()[:, None]).sum(0)
+        want = now[0] / 0.5 * np.array([0.5, 0.3, 0.2]) if grow else now
+        assert np.allclose(mixed, want, atol=2e-3 * now[0] / 0.5)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_files_round_trip(spark, docs, rows, scratch_dir, empty):
     from pathlib import Path
