@@ -9,6 +9,9 @@ Hits on one alignment of an item and a text count together if their slots are
 consistent, that is, if equal values in the item stand for equal values in the
 text. An added or dropped word shifts the alignment, so the windows found on
 neighbouring alignments are added up.
+
+The benchmark's windows are a stored table, joined by hash with those of the texts.
+Each text is then compared in full with the items that share a window with it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwide.llm import words as W
+from snapwide.llm.staging import join_counted, stage
 
 #: Units of measure that follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l s sec min h hr hrs hours minutes seconds days weeks months years "
@@ -43,7 +47,6 @@ class LeakSettings:
     window: int = 8
     literal: int = 4
     share: float = 0.5
-    block_windows: int = 1_000_000
 
 
 def _kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -141,15 +144,11 @@ class _Lookup:
         order = np.argsort(np.concatenate(keys), kind="stable")
         self.at, self.keys = np.concatenate(at)[order], np.concatenate(keys)[order]
         self.total = np.bincount(self.item[self.at], minlength=len(counts))
-        self.near = np.zeros(1 << 22, bool)
-        self.near[(self.keys >> np.uint64(42)).astype(np.int64)] = True
 
     def hits(self, texts: Reading) -> Iterator[tuple[int, int, int]]:
         """(item, window's place in the items, its place in the texts)."""
         for size in self.sizes:
             at, keys = texts.windows(size, self.literal)
-            near = self.near[(keys >> np.uint64(42)).astype(np.int64)]
-            at, keys = at[near], keys[near]
             low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
             for a, lo, hi in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
                 for b in self.at[lo:hi].tolist():
@@ -157,8 +156,8 @@ class _Lookup:
                         yield int(self.item[b]), b, a
 
 
-class BenchmarkIndex:
-    """The windows of a block of benchmark items."""
+class ItemIndex:
+    """The windows of some benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], s: LeakSettings) -> None:
         texts = [t.encode() for _, t in items]
@@ -230,34 +229,79 @@ class BenchmarkIndex:
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with a column ``leaks``: the benchmark items each text holds,
     with the share of their windows found there.
 
-    The benchmark is taken in blocks of about ``block_windows`` windows, and
-    the texts are matched with one block after another, so no table grows with
-    the benchmark. Items without an id or without words are passed over. NULL and empty texts hold nothing. A column named
-    ``leaks`` is replaced."""
-    items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
-    size = items.agg(F.sum(F.length(item_text_col))).first()[0] or 0
-    blocks = 1 + size // (5 * settings.block_windows)
-    found = F.array().cast(LEAKS)
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(blocks)) == block)
-        index = BenchmarkIndex([(r[0], r[1]) for r in part.select(item_col, item_text_col).collect()], settings)
-        found = F.concat(found, _matcher(docs, index)(F.col(text_col)))
-    return docs.withColumn("leaks", found)
-
-
-def _matcher(docs: DataFrame, index: BenchmarkIndex):
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    Items without an id or without words are passed over. NULL and empty texts
+    hold nothing. A column named ``leaks`` is replaced."""
+    items = (benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
+             .select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("item"))
+             .withColumn("item_key", F.xxhash64("item_id", "item")))
+    windows = stage(items.select("item_key", "item").mapInArrow(
+        _item_windows(settings), "item_key long, way int, size int, span long"), "items")
+    key = F.xxhash64(id_col, text_col)
+    found = stage(docs.select(key.alias("row_key"), F.col(text_col).alias("text")).mapInArrow(
+        _text_windows(windows, settings), "row_key long, span long"), "windows")
+    spans = stage(found.groupBy("span").agg(F.count(F.lit(1)).alias("copies"))
+                  .join(windows.groupBy("span").agg(F.collect_set("item_key").alias("item_keys")), "span"), "spans")
+    pairs = join_counted(found, spans, ["span"]).select("row_key", F.explode("item_keys").alias("item_key")).distinct()
+    shared = (pairs.join(items, "item_key").groupBy(F.col("row_key").alias("_row_key"))
+              .agg(F.collect_set(F.struct("item_id", "item")).alias("_items")))
 
     @F.arrow_udf(LEAKS)
-    def match(column: pa.Array) -> pa.Array:
-        out = []
-        for _, _, data, offsets in W.slices(column):
-            out += [[{"item_id": i, "share": x} for i, x in sorted(found.items())]
-                    for found in shared.value.leaks(data, offsets)]
+    def compare(texts: pa.Array, items: pa.Array) -> pa.Array:
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for k in np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False)).tolist():
+            index = ItemIndex([(x["item_id"], x["item"]) for x in items[k].as_py()], settings)
+            leaks = index.leaks(*W.utf8(texts.slice(k, 1)))[0]
+            out[k] = [{"item_id": i, "share": x} for i, x in sorted(leaks.items())]
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))
 
-    return match
+    return (docs.withColumn("_row_key", key).join(shared, "_row_key", "left")
+            .withColumn("leaks", compare(F.col(text_col), F.col("_items"))).drop("_row_key", "_items"))
+
+
+def _item_windows(s: LeakSettings):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, _, data, offsets in W.slices(batch.column(1)):
+                items = Texts(data, offsets)
+                for way, (read, literal) in enumerate(((items.plain, 0), (items.template, s.literal))):
+                    lookup = _Lookup(read, s.window, literal)
+                    item = lookup.item[lookup.at]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(item + lo)), pa.array(np.full(len(item), way, np.int32)),
+                         pa.array(lookup.length[item].astype(np.int32)), pa.array(lookup.keys.view(np.int64))],
+                        ["item_key", "way", "size", "span"])
+
+    return find
+
+
+def _text_windows(windows: DataFrame, s: LeakSettings):
+    """Finds the windows of texts whose hash may be among ``windows``. What is
+    sent to the tasks is a table of 2**24 bits, whatever the benchmark's size."""
+    sizes = [(r.way, r.size) for r in windows.select("way", "size").distinct().collect()]
+    slot = F.shiftrightunsigned("span", 40)
+    bits = (windows.groupBy(F.shiftright(slot, 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(span, 40) & 63 as int))")).alias("bits")).toArrow())
+    table = np.zeros(1 << 18, np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    shared = windows.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = shared.value
+        for batch in batches:
+            for lo, _, data, offsets in W.slices(batch.column(1)):
+                texts = Texts(data, offsets)
+                for way, size in sizes:
+                    read, literal = ((texts.plain, 0), (texts.template, s.literal))[way]
+                    at, keys = read.windows(size, literal)
+                    slots = keys >> np.uint64(40)
+                    near = (marked[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1) != 0
+                    text = np.searchsorted(read.first, at[near], "right") - 1
+                    rows = np.unique(np.stack([text, keys[near].view(np.int64)]), axis=1)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[0] + lo)), pa.array(rows[1])],
+                                                     ["row_key", "span"])
+
+    return find

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from snapwide.llm import mixing, words
 from snapwide.llm.components import connected_components
@@ -212,6 +213,17 @@ def test_short_items_and_copies_in_other_case_are_leaks(spark):
     assert found_items(spark, items, texts) == [[0], [1], [2], [2], [], []]
 
 
+def test_benchmark_items_stay_off_the_driver(spark, monkeypatch):
+    item = "one old grey heron stands still beside the mill pond until the miller comes home"
+    rows = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: rows.append(df.columns) or collect(df))
+    marked = mark_leaks(spark.createDataFrame([(1, item), (1, item), (None, item), (2, None)], "doc_id long, text string"),
+                        spark.createDataFrame([(5, item), (6, item)], "item_id long, text string"))
+    assert not any({"text", "item", "span"} & set(columns) for columns in rows)
+    assert sorted(len(r.leaks) for r in collect(marked)) == [0, 2, 2, 2]
+
+
 def test_leaks_with_added_words_and_longer_names(spark):
     item = ("A shop sells red pens for 2.50 coins each and blue pens for 3.50 coins each so how many coins "
             "does Anna pay there for six red pens and nine blue pens")
