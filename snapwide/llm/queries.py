@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapwide.llm import exact_dedup, mixing, quality, sharding, toxicity
 from snapwide.llm.decontamination import mark_leaks
 from snapwide.llm.jaccard_join import near_duplicate_groups
+from snapwide.llm.phrases import collocations
 from snapwide.llm.repeated_bytes import remove_repeated_bytes
 from snapwide.llm.span_dedup import remove_repeated_runs
 from snapwide.llm.staging import stage_path
@@ -114,3 +115,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     what was removed, and a checksum of what is left."""
     return (remove_repeated_bytes(_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most
+    often for how frequent their parts are."""
+    return collocations(_table(spark, folder, "documents"), min_count=30, max_words=4, top=2000)

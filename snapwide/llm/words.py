@@ -137,3 +137,22 @@ def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def join_words(data: np.ndarray, words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The kept words of a slice (all by default) with one blank after each,
+    and where each of them starts, with the end of the last."""
+    starts, ends = (words.starts, words.ends) if keep is None else (words.starts[keep], words.ends[keep])
+    lengths = ends - starts
+    places = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths + 1)])
+    text = np.full(places[-1], 32, np.uint8)
+    into = np.ones(len(text), bool)
+    into[places[1:] - 1] = False
+    text[into] = take_ranges(data, starts, lengths)
+    return text, places
+
+
+def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of ``values`` one after another."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
