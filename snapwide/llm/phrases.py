@@ -35,7 +35,7 @@ _ENDS = np.isin(np.arange(256), list(PIECE_ENDS.encode()))
 _IN_WORD = (~_ENDS & ~np.isin(np.arange(256), [9, 32])).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Hashes that a task gathers before it counts them.
-BATCH_HASHES = 1 << 22
+BATCH_HASHES = 1 << 21
 MAX_FILTER_BITS = 1 << 27
 #: Text whose sequences are added up in one group.
 BYTES_PER_RANGE = 1 << 23
@@ -171,7 +171,7 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, shar
     wanted = _bitmap(frequent.select(F.shiftright("key", shard_bits).alias("key")).distinct())
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[pa.Array, _Slice, int, np.ndarray]] = []
+        waiting: list[_Found] = []
         for batch in batches:
             langs = batch.column("lang")
             for part in _sequences(batch, max_words):
@@ -180,8 +180,9 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, shar
                 for n, (hashes, whole) in enumerate(zip(part.hashes, part.whole, strict=True), 1):
                     at = np.flatnonzero(whole)
                     key = (hashes[at].view(np.int64) >> shard_bits).view(np.uint64)
-                    waiting.append((langs, part, n, at[_is_set(wanted.value, key)]))
-                if sum(len(at) for *_, at in waiting) >= BATCH_HASHES:
+                    at = at[_is_set(wanted.value, key)]
+                    waiting.append(_Found(langs, part.rows, part.text, part.places, n, at, hashes[at]))
+                if sum(len(found.at) for found in waiting) >= BATCH_HASHES:
                     yield from _spelled(waiting)
                     waiting.clear()
         yield from _spelled(waiting)
@@ -197,23 +198,35 @@ def _counts(langs: pa.Array, rows: np.ndarray, phrases: pa.Array, n: np.ndarray)
     return pa.record_batch([langs.take(pa.array(rows)), phrases, pa.array(n)], ["lang", "phrase", "n"])
 
 
-def _spelled(found: list[tuple[pa.Array, _Slice, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Each different sequence of some slices once, as text, with its count.
-    ``found`` has the languages, the slice, the number of words and the places."""
-    if not found:
+@dataclass
+class _Found:
+    """Where sequences of ``n_words`` words start in a slice, with their hashes."""
+
+    langs: pa.Array
+    rows: np.ndarray
+    text: np.ndarray
+    places: np.ndarray
+    n_words: int
+    at: np.ndarray
+    hashes: np.ndarray
+
+
+def _spelled(waiting: list[_Found]) -> Iterator[pa.RecordBatch]:
+    """Each different sequence of some slices once, as text, with its count."""
+    if not waiting:
         return
-    _, first, copies = np.unique(np.concatenate([part.hashes[n - 1][at] for _, part, n, at in found]),
-                                 return_index=True, return_counts=True)
+    _, first, copies = np.unique(np.concatenate([x.hashes for x in waiting]), return_index=True, return_counts=True)
     order = np.argsort(first)
     first, copies = first[order], copies[order]
-    ends = np.cumsum([len(at) for *_, at in found])
-    for (langs, part, n, at), end, low, high in zip(
-            found, ends, np.searchsorted(first, ends - [len(at) for *_, at in found]), np.searchsorted(first, ends), strict=True):
-        at = at[first[low:high] - end + len(at)]
-        starts, lengths = part.places[at], part.places[at + n] - 1 - part.places[at]
+    begin = 0
+    for x in waiting:
+        low, high = np.searchsorted(first, [begin, begin + len(x.at)])
+        at = x.at[first[low:high] - begin]
+        begin += len(x.at)
+        starts, lengths = x.places[at], x.places[at + x.n_words] - 1 - x.places[at]
         offsets = np.concatenate([np.zeros(1, np.int32), np.cumsum(lengths, dtype=np.int32)])
-        text = take_ranges(part.text, starts, lengths)
-        yield _counts(langs, part.rows[at], pa.Array.from_buffers(
+        text = take_ranges(x.text, starts, lengths)
+        yield _counts(x.langs, x.rows[at], pa.Array.from_buffers(
             pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(text)]), copies[low:high])
 
 
