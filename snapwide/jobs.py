@@ -22,6 +22,7 @@ from snapwide.plans import organizations as O
 from snapwide.plans import positions as P
 from snapwide.plans import reports as R
 from snapwide.plans import tables as T
+from snapwide.streaming import changes as C
 from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
 from snapwide.operators.schema import BASE_SCHEMA, TEAM_SCHEMA
@@ -236,6 +237,14 @@ def stream_service_teams(spark: SparkSession, folder: str) -> DataFrame:
     return read_bucketed(spark, root, TEAM_SCHEMA)
 
 
+def stream_position_rows_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream changes of positions, late ones included, into current position
+    rows; return those rows."""
+    root, ck = stream_paths(spark, "stream_position_rows_late", folder)
+    C.start_position_changes(spark, load_sources(spark, folder), folder, root, ck)
+    return C.changed_positions(spark, root)
+
+
 def search_index_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON search document per snapshot row, with its id and lane."""
     snap = P.client_position_snapshot(load_sources(spark, folder), RUN_TS)

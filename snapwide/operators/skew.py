@@ -30,8 +30,6 @@ class SkewSettings:
     a key holding a third of a 100-billion-row table still lands in pieces
     of this size. ``max_keys``: at most this many hot keys are handled (the
     heaviest); the hot-key table is broadcast, so this bounds its size.
-    ``max_splits``: upper bound of sub-keys per key. The copied side is a
-    lookup with a few rows per key, so even the bound costs little.
     """
 
     min_rows: int = 500_000
@@ -45,12 +43,10 @@ def hot_keys(df: DataFrame, key: str, settings: SkewSettings) -> DataFrame:
     rows, so the result is safe to broadcast."""
     rows = df.select(F.col(key).alias(HOT_KEY)).where(F.col(HOT_KEY).isNotNull())
     counts = rows.groupBy(HOT_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    least = F.greatest(F.lit(settings.min_rows), F.col("_total") / F.lit(settings.max_keys))
+    total = counts.agg(F.sum("_rows").alias("_total")).scalar()
+    least = F.greatest(F.lit(settings.min_rows), total / F.lit(settings.max_keys))
     splits = F.ceil(F.col("_rows") / F.lit(settings.rows_per_split)).cast("int")
-    return (counts.where(F.col("_rows") >= settings.min_rows)
-            .join(F.broadcast(total), F.col("_rows") >= least)
-            .select(HOT_KEY, splits.alias(HOT_SPLITS)))
+    return counts.where(F.col("_rows") >= least).select(HOT_KEY, splits.alias(HOT_SPLITS))
 
 
 def _hot_split_count(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
                                  ("user_relatype", _S), ("begin_date", _TS)),
 }
 
+# The change feed of positions: a holdings row after each change.
+CHANGE_SCHEMA = _schema(("change_id", _B), ("removed", _S),
+                        *[(f.name, f.dataType) for f in SOURCE_SCHEMAS["holdings"].fields])
+
 
 def _declared(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -107,6 +111,15 @@ def read_source_stream(spark: SparkSession, folder: str, name: str,
     return _normalise(raw, schema)
 
 
+def read_changes_stream(spark: SparkSession, folder: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``holding_changes`` as a stream of new files, text as stored."""
+    reader = spark.readStream.schema(CHANGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{table_files('holding_changes')}")
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The ten source tables of the position build, as lazy DataFrames."""
