@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwide.functions.expressions import day_start_plus
-from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
+from snapwide.operators.numbering import assign_chunks, assign_lanes, number_as_stored
 from snapwide.plans import history as H
 from snapwide.plans import incremental as I
 from snapwide.plans import organizations as O
@@ -166,9 +166,9 @@ def account_index_due_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdings_row_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-free ids, chunks and lanes over the whole holdings table."""
-    holdings = load_sources(spark, folder).holdings
-    numbered = assign_row_ids(holdings, holdings.columns, "row_id")
+    """Gap-free ids, chunks and lanes over the whole holdings table, in the
+    order in which its files are read."""
+    numbered = number_as_stored(load_sources(spark, folder).holdings, "row_id")
     return assign_lanes(assign_chunks(numbered, "row_id", 10_000, "batch_sub_id"),
                         "batch_sub_id", 8, "batch_id")
 

@@ -24,18 +24,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapwide.functions.expressions import enforce_width, guard_single
-from snapwide.operators.numbering import assign_chunks, assign_lanes, assign_row_ids
+from snapwide.operators.numbering import assign_chunks, assign_lanes, running_totals
 from snapwide.operators.relational import enrich, group_listagg
 from snapwide.operators.schema import (BASE_COLUMNS, BASE_SCHEMA, POSITION_SCHEMA,
                                        TEAM_COLUMNS, TEAM_SCHEMA, TEAM_STRING_BYTES,
                                        conform)
 from snapwide.operators.skew import SkewSettings, equi_join, hot_keys
 from snapwide.operators.updates import stamp_audit
+from snapwide.session import new_stage_path
 from snapwide.sources.tables import SourceTables
 
 PROFILE_SCHEMA = T.StructType(BASE_SCHEMA.fields[:15])
@@ -48,7 +49,8 @@ class BuildSettings:
 
     ``member_code`` and ``active_code`` select team members (relation type)
     and active staff (record status). ``skew`` controls hot-key splitting;
-    ``None`` leaves skew to adaptive execution alone.
+    ``None`` leaves skew to adaptive execution alone. ``piece_rows`` bounds
+    how many holdings of one client meet its accounts in one place.
     """
 
     chunk_size: int = 10_000
@@ -58,6 +60,7 @@ class BuildSettings:
     separator: str = "|"
     team_string_bytes: int = TEAM_STRING_BYTES
     operate_type: str = "1"
+    piece_rows: int = 100_000
     skew: SkewSettings | None = field(default_factory=SkewSettings)
 
 
@@ -199,21 +202,45 @@ def client_account_profile(src: SourceTables,
 
 # ------------------------------------------------------------ positions
 
+COPIES = "_copies"
+
+
 def listed_holdings(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS,
-                    hot: DataFrame | None = None) -> DataFrame:
-    """Holdings rows whose code is on the security master, with its name:
-    ``client_id, product_code, product_name``. A code listed on two markets
-    matches twice; a code with a trailing blank matches nothing.
-
-    Joined on the narrow holdings rows, before the fan-out over accounts, so
-    the wide position rows never need a shuffle by code. Popular codes are
-    spread over sub-keys (``hot``: hot codes; found from ``src`` when not
-    given)."""
+                    hot: DataFrame | None = None, counted: bool = True) -> DataFrame:
+    """Holdings whose code is on the security master, with its name:
+    ``client_id, product_code, product_name`` and in ``_copies`` how many
+    position rows each row gives per account. A code listed on two markets
+    counts twice; a code with a trailing blank matches nothing.
+
+    Equal holdings of a client are counted before any join, so a client has one
+    row per code, however often it holds it. (A stream cannot count ahead and
+    keeps one row each, with ``counted`` off.) Security names are joined to
+    these narrow rows, so the wide position rows never need a shuffle by code.
+    Popular codes are spread over sub-keys (``hot``: hot codes; found from
+    ``src`` when not given)."""
     held = src.holdings.select("client_id", F.col("stock_code").alias("product_code"))
+    securities = src.securities
+    if counted:
+        held = (held.where("client_id is not null and product_code is not null")
+                .groupBy("client_id", "product_code").agg(F.count(F.lit(1)).alias("_held")))
+        securities = securities.groupBy("stock_code", "stock_name").agg(F.count(F.lit(1)).alias("_listed"))
+    else:
+        held, securities = held.withColumn("_held", F.lit(1)), securities.withColumn("_listed", F.lit(1))
     if hot is None:
         hot = hot_table(src.holdings, "stock_code", settings)
-    return enrich(held, src.securities, "product_code", "stock_code",
-                  {"product_name": "stock_name"}, hot=hot, spread="left")
+    return (enrich(held, securities, "product_code", "stock_code",
+                   {"product_name": "stock_name", "_listed": "_listed"}, hot=hot, spread="left")
+            .select("client_id", "product_code", "product_name",
+                    (F.col("_held") * F.col("_listed")).cast("bigint").alias(COPIES)))
+
+
+def cut_copies(listed: DataFrame, most: int) -> DataFrame:
+    """Cut rows that stand for more than ``most`` equal ones into pieces that
+    stand for at most that many; ``_piece`` numbers a row's pieces."""
+    last = F.expr(f"({COPIES} - 1) div {most}")
+    left = F.col(COPIES) - F.col("_piece") * most
+    return (listed.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+            .withColumn(COPIES, F.least(left, F.lit(most).cast("bigint"))))
 
 
 def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
@@ -223,23 +250,24 @@ def join_holdings(profile: DataFrame, listed: DataFrame, src: SourceTables,
     account, so a accounts and h holdings give a x h rows. The omnibus
     client's holdings are spread over sub-keys and its few account rows
     copied to each (``hot``: hot clients; found from ``src`` when not
-    given)."""
+    given). Equal holdings travel as counted pieces of bounded size and become
+    rows after the join."""
     if hot is None:
         hot = hot_table(src.holdings, "client_id", settings)
-    right = listed.select(F.col("client_id").alias("_holder"), "product_code",
-                          "product_name")
-    return equi_join(profile, right, "client_id", "_holder", hot=hot,
-                     spread="right").drop("_holder")
+    right = cut_copies(listed, settings.piece_rows).withColumnRenamed("client_id", "_holder")
+    joined = equi_join(profile, right, "client_id", "_holder", hot=hot, spread="right")
+    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(COPIES))))
+            .drop("_holder", "_piece", COPIES, "_copy"))
 
 
 def position_rows(profile: DataFrame, src: SourceTables,
                   settings: BuildSettings = DEFAULT_SETTINGS,
                   hot_clients: DataFrame | None = None,
-                  hot_codes: DataFrame | None = None) -> DataFrame:
+                  hot_codes: DataFrame | None = None, counted: bool = True) -> DataFrame:
     """Client-level rows joined with their listed holdings (stages 7-8).
     Hot clients and codes are found from ``src`` unless given, as a stream
     must, whose holdings cannot be counted ahead."""
-    listed = listed_holdings(src, settings, hot_codes)
+    listed = listed_holdings(src, settings, hot_codes, counted)
     return join_holdings(profile, listed, src, settings, hot_clients)
 
 
@@ -273,6 +301,14 @@ def widen_positions(numbered: DataFrame, run_ts: dt.datetime | Column | None,
     return conform(df, POSITION_SCHEMA)
 
 
+def _guards(settings: BuildSettings) -> dict[str, Column]:
+    """The build's failure rules, attached to the values they concern."""
+    width = settings.team_string_bytes
+    return {"client_email": guard_single("client_email", INFO_ROWS, "client_info"),
+            "is_available": guard_single("is_available", STATUS_ROWS, "client_status"),
+            **{c: enforce_width(c, width, c) for c in TEAM_COLUMNS}}
+
+
 def guarded_positions(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Base columns and team strings of every position row, with the build's
     failure rules attached to the values: a client with several contact or
@@ -281,25 +317,89 @@ def guarded_positions(src: SourceTables, settings: BuildSettings = DEFAULT_SETTI
     so repeats of clients without positions pass."""
     teams = service_team_rollup(src, settings)
     profile = client_level_stages(src, settings, strict=True, teams=teams)
-    rows = position_rows(profile, src, settings)
-    width = settings.team_string_bytes
-    checks = {
-        "client_email": guard_single("client_email", INFO_ROWS, "client_info"),
-        "is_available": guard_single("is_available", STATUS_ROWS, "client_status"),
-        **{c: enforce_width(c, width, c) for c in TEAM_COLUMNS},
-    }
-    return rows.withColumns(checks).select(*BASE_COLUMNS, *TEAM_COLUMNS)
+    return position_rows(profile, src, settings).withColumns(_guards(settings)).select(*BASE_COLUMNS, *TEAM_COLUMNS)
+
+
+# What names a position apart from details that may change: names, contacts,
+# status and team.
+IDENTITY = ["client_id", "fund_account", "client_org_id", "open_date", "main_serv_id", "product_code", "product_name"]
+COPY_NO = "_copy_no"
+
+
+def numbered_positions(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows of :func:`guarded_positions` with ``elasticsearch_id``, which
+    numbers them 1..N in the order of the base columns, and ``_copy_no``, which
+    tells rows apart that agree in ``IDENTITY``.
+
+    Neither takes a sort or a shuffle of the position rows. The account rows
+    and the counted holdings, both narrow against the result, are ranked within
+    their client and stored. A client's rows are all pairs of the two, so their
+    number follows from the two counts, and each id from a running total over
+    the clients and the ranks. The pairs are made last, in pieces of at most
+    ``piece_rows`` holdings of one client, and written once by the caller."""
+    def staged(df: DataFrame, label: str) -> DataFrame:
+        path = new_stage_path(df.sparkSession, label)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    def ranked(columns: list[str]) -> WindowSpec:
+        return Window.partitionBy("client_id").orderBy(*[F.col(c).asc_nulls_first() for c in columns])
+
+    teams = service_team_rollup(src, settings)
+    by_row = ranked(PROFILE_COLUMNS[1:])
+    named = [c for c in IDENTITY[1:] if c in PROFILE_COLUMNS]
+    by_name = Window.partitionBy("client_id", *named).orderBy(*[F.col(c).asc_nulls_first() for c in PROFILE_COLUMNS])
+    # Equal account rows share ``_rank`` and are told apart by ``_twin``.
+    profile = staged(
+        client_level_stages(src, settings, strict=True, teams=teams).withColumns({
+            "_rank": F.rank().over(by_row) - 1, "_twin": F.row_number().over(by_row) - F.rank().over(by_row),
+            "_twins": F.count(F.lit(1)).over(by_row.rangeBetween(Window.currentRow, Window.currentRow)),
+            "_namesake": F.row_number().over(by_name) - 1}), "accounts")
+    earlier = ranked(["product_code", "product_name"]).rowsBetween(Window.unboundedPreceding, -1)
+    held = staged(listed_holdings(src, settings).withColumn(
+        "_before", F.coalesce(F.sum(COPIES).over(earlier), F.lit(0))), "holdings")
+    clients = running_totals(
+        profile.groupBy("client_id").agg(F.count(F.lit(1)).alias("_accounts"))
+        .join(held.groupBy("client_id").agg(F.sum(COPIES).alias("_holdings")), "client_id")
+        .withColumn("_rows", F.col("_accounts") * F.col("_holdings")), "client_id", "_rows", "_first")
+    accounts = profile.join(clients.select("client_id", "_holdings", "_first"), "client_id")
+    # Fails here, before any position row is made.
+    accounts.agg(*[F.count(check) for check in _guards(settings).values()]).collect()
+    return _pair_up(accounts, held, settings)
+
+
+def cut_holdings(held: DataFrame, most: int) -> DataFrame:
+    """Cut each client's holdings, in their order, into pieces (``_piece``) of
+    ``most`` position rows per account. A row whose copies reach over several
+    pieces is repeated in each, with its share from ``_from`` to ``_to``."""
+    end = F.col("_before") + F.col(COPIES)
+    start = F.col("_piece") * most
+    return (held.withColumn("_piece", F.explode(F.sequence(
+                F.expr(f"_before div {most}"), F.expr(f"(_before + {COPIES} - 1) div {most}"))))
+            .withColumns({"_from": F.greatest(F.col("_before"), start) - F.col("_before"),
+                          "_to": F.least(end, start + most) - F.col("_before") - 1}))
+
+
+def _pair_up(profile: DataFrame, held: DataFrame, settings: BuildSettings) -> DataFrame:
+    most = settings.piece_rows
+    left = (profile
+            .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_holdings - 1) div {most}"))))
+            .withColumn("_place", F.struct("client_id", "_piece")).drop("_piece"))
+    right = cut_holdings(held, most).withColumn("_place", F.struct("client_id", "_piece")).drop("client_id", "_piece")
+    number = (F.col("_first") + F.col("_rank") * F.col("_holdings") + F.col("_before") * F.col("_twins")
+              + F.col("_twin") * F.col(COPIES) + F.col("_copy") + 1)
+    return (left.join(right, "_place")
+            .withColumn("_copy", F.explode(F.sequence("_from", "_to")))
+            .select(*BASE_COLUMNS, *TEAM_COLUMNS, number.cast("bigint").alias("elasticsearch_id"),
+                    (F.col("_namesake") * F.col(COPIES) + F.col("_copy")).cast("bigint").alias(COPY_NO)))
 
 
 def client_position_snapshot(src: SourceTables, run_ts: dt.datetime | Column | None = None,
                              settings: BuildSettings = DEFAULT_SETTINGS,
-                             batch_mode: str = "derived",
-                             num_ranges: int | None = None) -> DataFrame:
+                             batch_mode: str = "derived") -> DataFrame:
     """The daily 60-column client-position table.
 
     Ids follow the order of the 17 base columns, so equal inputs give equal
-    ids. Numbering stages the rows (and so runs the failure checks) when
-    this function is called; the returned DataFrame reads the stage."""
-    numbered = assign_row_ids(guarded_positions(src, settings), BASE_COLUMNS,
-                              "elasticsearch_id", num_ranges)
-    return widen_positions(numbered, run_ts, settings, batch_mode)
+    ids. When this function is called, the inputs of the last join are stored
+    and the failure checks run; the rows are made when the result is read."""
+    return widen_positions(numbered_positions(src, settings), run_ts, settings, batch_mode)

@@ -80,7 +80,7 @@ def start_position_rows(spark: SparkSession, src: SourceTables, folder: str,
                            "stream-hot-codes")
     streamed = src.replace(holdings=holdings)
     rows = conform(position_rows(profile, streamed, _streaming(settings),
-                                 hot_clients=hot_clients, hot_codes=hot_codes),
+                                 hot_clients=hot_clients, hot_codes=hot_codes, counted=False),
                    BASE_SCHEMA)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))

@@ -56,13 +56,11 @@ def test_summaries_do_not_expand_holdings_per_account(src):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_numbered_rows_are_not_shuffled_again(spark, src):
+def test_positions_are_neither_sorted_nor_shuffled(src):
     import datetime as dt
-    snap = P.client_position_snapshot(src, dt.datetime(2027, 1, 9, 4, 12))
-    plan = _plan(snap)
-    # The staged rows meet the per-range offsets through a broadcast; the
-    # only exchanges left aggregate the range counts.
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    staged_scans = [line for line in plan.splitlines()
-                    if "Scan parquet" in line and "_range_part" in line and "client_id" in line]
-    assert len(staged_scans) == 1
+    lines = _plan(P.client_position_snapshot(src, dt.datetime(2027, 1, 9, 4, 12))).splitlines()
+    # What stands above the join that makes the rows works on each row alone.
+    fan_out = next(k for k, line in enumerate(lines) if "Join" in line)
+    above = "\n".join(lines[:fan_out])
+    assert "_place" in lines[fan_out] and "Generate" in above
+    assert "Exchange" not in above and "Sort" not in above and "Window" not in above
