@@ -388,7 +388,10 @@ def _pair_up(profile: DataFrame, held: DataFrame, settings: BuildSettings) -> Da
     right = cut_holdings(held, most).withColumn("_place", F.struct("client_id", "_piece")).drop("client_id", "_piece")
     number = (F.col("_first") + F.col("_rank") * F.col("_holdings") + F.col("_before") * F.col("_twins")
               + F.col("_twin") * F.col(COPIES) + F.col("_copy") + 1)
-    return (left.join(right, "_place")
+    # The inputs are small against the rows that they give, so adaptive execution
+    # must not merge partitions by the inputs' size.
+    tasks = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (left.repartition(tasks, "_place").join(right.repartition(tasks, "_place"), "_place")
             .withColumn("_copy", F.explode(F.sequence("_from", "_to")))
             .select(*BASE_COLUMNS, *TEAM_COLUMNS, number.cast("bigint").alias("elasticsearch_id"),
                     (F.col("_namesake") * F.col(COPIES) + F.col("_copy")).cast("bigint").alias(COPY_NO)))
