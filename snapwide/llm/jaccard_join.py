@@ -117,6 +117,10 @@ def part_keys(sets: np.ndarray, first: np.ndarray, bands: Bands) -> tuple[np.nda
     return np.concatenate(texts), np.concatenate(keys)
 
 
+#: Part keys that a task holds at once, of some thousand texts.
+PART_KEYS = 1 << 19
+
+
 def set_nodes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A signed 64-bit name for each set; equal sets have equal names."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(sets ^ _STEP), dtype=np.uint64)])
@@ -125,31 +129,30 @@ def set_nodes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _signatures(docs: DataFrame, size: int, bands: Bands) -> DataFrame:
     """Per document: id, row key, node, set size, part keys and links. A
-    part met again within an Arrow batch becomes a link to its first node
-    there, so of a popular part few rows are shuffled."""
+    part met again among the texts held at once becomes a link to its first
+    node there, so of a popular part few rows are shuffled."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, texts, keys = [], [], [], []
-            for lo, _, data, offsets in W.slices(batch.column(2)):
+            start, found = 0, []
+            for lo, hi, data, offsets in W.slices(batch.column(2)):
                 sets, first = shingle_sets(data, offsets, size)
                 text, key = part_keys(sets, first, bands)
-                nodes.append(set_nodes(sets, first))
-                sizes.append(np.diff(first))
-                texts.append(text + lo)
-                keys.append(key)
-            if not nodes:
-                continue
-            node, text, key = np.concatenate(nodes), np.concatenate(texts), np.concatenate(keys)
-            _, first, which = np.unique(key, return_index=True, return_inverse=True)
-            earlier = first[which]
-            linked = node[text] != node[text[earlier]]
-            links = np.unique(np.stack([text[linked], node[text[earlier]][linked]]), axis=1)
-            keep = np.sort(first)
-            keep = keep[np.argsort(text[keep], kind="stable")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(node), pa.array(np.concatenate(sizes)),
-                 _lists(text[keep], key[keep].view(np.int64), len(node)), _lists(links[0], links[1], len(node))],
-                ["id", "row_key", "node", "n", "keys", "links"])
+                found.append((set_nodes(sets, first), np.diff(first), text + (lo - start), key))
+                if sum(len(x[3]) for x in found) >= PART_KEYS or hi == len(batch):
+                    yield signed(batch.slice(start, hi - start), *map(np.concatenate, zip(*found)))
+                    start, found = hi, []
+
+    def signed(batch: pa.RecordBatch, node: np.ndarray, sizes: np.ndarray, text: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        earlier = first[which]
+        linked = node[text] != node[text[earlier]]
+        links = np.unique(np.stack([text[linked], node[text[earlier]][linked]]), axis=1)
+        keep = np.sort(first)
+        keep = keep[np.argsort(text[keep], kind="stable")]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(node), pa.array(sizes),
+             _lists(text[keep], key[keep].view(np.int64), len(node)), _lists(links[0], links[1], len(node))],
+            ["id", "row_key", "node", "n", "keys", "links"])
 
     return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, row_key long, node long, n long, "
                                  "keys array<long>, links array<long>")

@@ -6,10 +6,13 @@ rates are fitted by projected gradient steps on a least-squares problem: the
 expected tokens of each domain, summed over all documents, should meet the
 domain's target, and no rate is negative.
 
-A step changes a document's rate by the inner product of its posteriors with
-one short vector. The misses are whitened by the domains' products over all
-documents, which makes the full gradient step a safe one. So the rates follow from the posteriors and the list of
-vectors, and a step costs one aggregation; no rates are stored.
+All rates start at 1. The gradient for a document's rate is the inner product
+of its posteriors with one short vector, the same for all documents. Steps are
+added up before negative rates are set to 0, so a rate follows from the
+posteriors and the sum of the vectors, and the fit ends at the rates closest to
+1 that meet the targets. A step costs one aggregation. It is whitened by the
+domains' products over the documents whose rate is above zero, since only those
+can give way, and halved where it overshoots.
 """
 
 from __future__ import annotations
@@ -38,9 +41,16 @@ def count_words(texts: pa.Array) -> pa.Array:
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
     """``docs`` with ``posteriors``: how likely each text is clean, of low
-    quality though not toxic, and toxic, as learnt from a table of labels."""
-    scored = score_toxicity(docs, labels, usable).withColumnRenamed("score", "_toxic")
-    scored = score_quality(scored, labels, usable)
+    quality though not toxic, and toxic, as learnt from a table of labels.
+
+    The classifiers are held back from certainty, so a plainly clean text still
+    has a few hundredths of the other domains. Summed over a corpus, that alone
+    would exceed their targets. Squared odds undo it."""
+    def surer(score: Column) -> Column:
+        return score * score / (score * score + (1 - score) * (1 - score))
+
+    scored = score_toxicity(docs, labels, usable).withColumn("_toxic", surer(F.col("score"))).drop("score")
+    scored = score_quality(scored, labels, usable).withColumn("score", surer(F.col("score")))
     harmless = 1 - F.col("_toxic")
     return (scored.withColumn("posteriors", F.array(harmless * F.col("score"), harmless * (1 - F.col("score")), F.col("_toxic")))
             .drop("_toxic", "score"))
@@ -59,45 +69,53 @@ def mix_documents(docs: DataFrame, labels: DataFrame, usable: Column,
     return scored.withColumn("rate", rate)
 
 
-def _rate(posteriors: Column, steps: list[np.ndarray]) -> Column:
-    if not steps:
-        return F.lit(1.0)
-    moves = F.array(*(F.array(*map(F.lit, map(float, g))) for g in steps))
-    return F.aggregate(moves, F.lit(1.0), lambda rate, g: F.greatest(F.lit(0.0), rate - F.aggregate(
-        F.zip_with(posteriors, g, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)))
+def _rate(posteriors: Column, moved: np.ndarray) -> Column:
+    change = sum((posteriors[k] * float(x) for k, x in enumerate(moved)), F.lit(0.0))
+    return F.greatest(F.lit(0.0), 1.0 - change)
 
 
 def fit_rates(docs: DataFrame, targets: list[float], anchor: int | None = None, grow: bool = True,
-              posteriors: str = "posteriors", tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 30) -> Column:
+              posteriors: str = "posteriors", tokens: str = "n_tokens", tolerance: float = 1e-3, max_steps: int = 100) -> Column:
     """The rate of each document as a column over ``posteriors`` (an array in
     the order of ``targets``).
 
     ``targets`` are shares of the mix. Its size is the present number of
     tokens, or with ``anchor`` such that this domain keeps its present total.
     Without ``grow`` no domain is raised above its present total.
-    Steps end when all totals are within ``tolerance`` of the mix's size. A
+    Steps end when all totals are within ``tolerance`` of the mix's size, which
+    takes about ten; ``max_steps`` ends a fit whose targets cannot be met. A
     domain that no document belongs to cannot be filled and is passed over. An
     empty table gives rate 1."""
     p = [F.col(posteriors)[k] for k in range(len(targets))]
 
-    def totals(steps: list[np.ndarray], *more: Column) -> np.ndarray:
-        row = (docs.withColumn("_tokens", _rate(F.col(posteriors), steps) * F.col(tokens))
-               .agg(*(F.sum(F.col("_tokens") * x) for x in [*p, *more])).first())
-        return np.array([float(x or 0) for x in row])
-
-    first = totals([], *(a * b for a in p for b in p))
-    now, products = first[:len(p)], first[len(p):].reshape(len(p), len(p))
+    def totals(moved: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each domain's expected tokens, the products of the domains over the
+        documents that are in the mix, and the tokens by squared rate."""
+        used, rate = F.when(F.col("_rate") > 0, F.col(tokens)), F.col("_rate") * F.col(tokens)
+        row = (docs.withColumn("_rate", _rate(F.col(posteriors), moved))
+               .agg(F.sum(rate * F.col("_rate")), *(F.sum(rate * x) for x in p), *(F.sum(used * a * b) for a in p for b in p)).first())
+        found = np.array([float(x or 0) for x in row])
+        return found[1:len(p) + 1], found[len(p) + 1:].reshape(len(p), len(p)), found[0]
+
+    moved = np.zeros(len(p))
+    now, products, squares = totals(moved)
     if not now.sum():
         return F.lit(1.0)
-    whiten = np.linalg.pinv(products, rcond=1e-9)
     share = np.array(targets) / sum(targets)
     size = now.sum() if anchor is None else now[anchor] / share[anchor]
     target = np.where(now > 0, size * share, 0) if grow else np.minimum(now, size * share)
-    steps: list[np.ndarray] = []
-    while len(steps) < max_steps and np.abs(now - target).max() > tolerance * size:
-        steps.append(whiten @ (now - target))
-        now = totals(steps)
-    return _rate(F.col(posteriors), steps)
+    step = np.linalg.pinv(products, rcond=1e-9) @ (now - target)
+    for _ in range(max_steps):
+        if np.abs(now - target).max() <= tolerance * size:
+            break
+        tried, products, tried_squares = totals(moved + step)
+        # The dual of the least-squares problem, which a good step lowers.
+        if tried_squares / 2 + target @ step < squares / 2:
+            moved, now, squares = moved + step, tried, tried_squares
+            step = np.linalg.pinv(products, rcond=1e-9) @ (now - target)
+        else:
+            step = step / 2
+    return _rate(F.col(posteriors), moved)
 
 
 def copies(rate: Column, *key: str) -> Column:

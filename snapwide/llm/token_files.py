@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -246,12 +246,18 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: set[int] | None = None)
     return _read(spark, path, f"{_PLACE}, ids array<long>", doc_ids, lambda ids: (ids.astype(np.int64).tolist(),))
 
 
+def part_number(file: str = "file") -> Column:
+    """The number of a written file, by which files are ordered. As text,
+    ``part-100000`` would stand before ``part-99999``."""
+    return F.regexp_extract(file, r"part-(\d+)[^/]*$", 1).cast("long")
+
+
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Per document: its start among the ids of all files, its number of
     tokens and the CRC-32 of its ids as little-endian 32-bit integers."""
     read = stage(_read(spark, path, f"{_PLACE}, ids_crc32 long", None,
                        lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),)), "checksums")
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(part_number()).rowsBetween(Window.unboundedPreceding, -1)
     files = (read.groupBy("file").agg(F.sum("n_tokens").alias("size"))
              .select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
     return read.join(files, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"),
