@@ -11,8 +11,9 @@ The rest is sorted in packs of whole bins. A symbol is a block of ``length`` / 8
 bytes, and a suffix goes on in steps of a block, so eight symbols cover a
 window. The pieces of a pack are split into shards, each with its own transform.
 Two transforms are merged without sorting their suffixes again: an interleave of
-the two is refined by one symbol per round, by a stable sort of the symbols that
-precede the suffixes. The rounds also yield the intervals of suffixes with a
+the two is refined by one symbol per round, by the symbols that precede the
+suffixes. Either side's order by these symbols never changes, so a round only
+merges two ordered lists. The rounds also yield the intervals of suffixes with a
 common prefix; after eight rounds an interval of two or more is a repeat.
 
 A bin larger than a pack, such as that of a passage with very many different
@@ -87,68 +88,101 @@ class Transform:
 
 
 def transform(symbols: np.ndarray, following: np.ndarray, preceding: np.ndarray, lo: int, hi: int) -> Transform:
-    """Sort the suffixes that start in ``lo:hi`` by their first symbols."""
-    places = lo + np.flatnonzero(symbols[lo:hi] >= 0)
-    ends, order = places[following[places] < 0], places
-    for _ in range(_SYMBOLS):
-        previous = preceding[order]
-        found = np.concatenate([ends, previous[previous >= 0]])
-        order = found[_stable_order(symbols[found])]
+    """Sort the suffixes that start in ``lo:hi`` by their first symbols. No
+    chain of blocks leaves that range."""
+    size = hi - lo
+    rank = np.append(symbols[lo:hi] + 1, 0)
+    ahead = np.append(np.where(following[lo:hi] < 0, size, following[lo:hi] - lo), size)
+    order = np.arange(size)
+    for _ in range(_SYMBOLS.bit_length() - 1):  # each turn doubles the symbols compared
+        both = (rank[:size] << 32) | rank[ahead[:size]]
+        order = np.argsort(both)
+        both = both[order]
+        rank[order] = np.cumsum(np.concatenate([[1], both[1:] != both[:-1]])[:size])
+        ahead = ahead[ahead]
+    order = order + lo
     previous = preceding[order]
-    return Transform(order, np.where(previous >= 0, symbols[previous], -1), symbols[ends])
+    return Transform(order, np.where(previous >= 0, symbols[previous], -1), symbols[lo:hi][following[lo:hi] < 0])
 
 
 def merge(a: Transform, b: Transform) -> tuple[Transform, np.ndarray]:
     """The transform of both shards, and the interval that each suffix belongs
-    to: equal for suffixes that agree in their first eight symbols."""
-    side = np.repeat([0, 1], [len(a.order), len(b.order)])
-    interval = np.zeros(len(side), np.int64)
-    last = np.concatenate([a.last, b.last])
-    last_side = np.repeat([0, 1], [len(a.last), len(b.last)])
-    before = np.empty(len(side), np.int64)
-    for turn in range(_SYMBOLS):
-        before[side == 0], before[side == 1] = a.before, b.before
-        inner = before >= 0
-        symbol = np.concatenate([last, before[inner]])
-        rest = np.concatenate([np.full(len(last), -1 if turn else 0), interval[inner]])
-        sides = np.concatenate([last_side, side[inner]])
+    to: equal for suffixes that agree in their first eight symbols.
+
+    Either shard's suffixes, ordered by the symbol before them, stay in that
+    order in every round; only the interleave of the two changes."""
+    keys, sources, intervals = [], [], []
+    for side, t in enumerate((a, b)):
+        inner = np.flatnonzero(t.before >= 0)
+        symbol = np.concatenate([t.last, t.before[inner]])
         place = _stable_order(symbol)
-        symbol, rest, side = symbol[place], rest[place], sides[place]
-        interval = np.cumsum(np.concatenate([[0], (symbol[1:] != symbol[:-1]) | (rest[1:] != rest[:-1])])[:len(side)])
-    order = np.empty(len(side), np.int64)
-    order[side == 0], order[side == 1] = a.order, b.order
-    before[side == 0], before[side == 1] = a.before, b.before
-    return Transform(order, before, last), interval
+        keys.append((symbol[place] << 32) | side)
+        sources.append(np.concatenate([np.full(len(t.last), len(t.order)), inner])[place])
+        intervals.append(np.zeros(len(t.order) + 1, np.int64))  # the last one: the end of a chain
+    for _ in range(_SYMBOLS):
+        both = np.concatenate([k | (i[s] << 1) for k, s, i in zip(keys, sources, intervals)])
+        both.sort(kind="stable")  # two ascending runs
+        side, both = (both & 1).astype(bool), both >> 1
+        interval = np.cumsum(np.concatenate([[1], both[1:] != both[:-1]])[:len(both)])
+        intervals[0][:-1], intervals[1][:-1] = interval[~side], interval[side]
+    order, before = np.empty(len(side), np.int64), np.empty(len(side), np.int64)
+    order[~side], order[side] = a.order, b.order
+    before[~side], before[side] = a.before, b.before
+    return Transform(order, before, np.concatenate([a.last, b.last])), interval
+
+
+def _candidates(again: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of windows all of whose blocks occur again, and the starts of
+    those blocks. ``ends``: for each byte, the end of its piece."""
+    block, size = length // _SYMBOLS, len(again)
+    window = np.arange(size) + length <= ends
+    for k in range(_SYMBOLS):
+        window[:size - k * block] &= again[k * block:]
+    blocks = window.copy()
+    for k in range(1, _SYMBOLS):
+        blocks[k * block:] |= window[:size - k * block]
+    return window, blocks
 
 
 def repeated_starts(texts: list[bytes], length: int, shard_bytes: int = _SHARD_BYTES) -> list[np.ndarray]:
     """For each piece, whether the window at each of its starts also stands
-    elsewhere in the pieces."""
+    elsewhere in the pieces.
+
+    A window with a block that occurs once cannot repeat, so only blocks of
+    other windows enter the transforms."""
     block = length // _SYMBOLS
-    ends = np.cumsum([len(t) for t in texts])
-    starts = ends - [len(t) for t in texts]
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
-    piece = np.repeat(np.arange(len(texts)), ends - starts)
-    at = np.arange(len(data))
-    full = at + block <= ends[piece]
-    symbols = np.full(len(data), -1)
-    _, symbols[full] = np.unique(W.byte_range_hashes(data, at[full], at[full] + block), return_inverse=True)
-    following = np.where(at + 2 * block <= ends[piece], at + block, -1)
-    preceding = np.where(at - block >= starts[piece], at - block, -1)
-    cuts = [0]
-    for end in ends.tolist():
-        if end - cuts[-1] >= shard_bytes or end == len(data):
-            cuts.append(end)
-    if len(cuts) == 2 and len(texts) > 1:
-        cuts.insert(1, int(ends[len(texts) // 2 - 1]))
-    shards = [transform(symbols, following, preceding, lo, hi) for lo, hi in zip(cuts[:-1], cuts[1:])]
-    none = Transform(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
-    merged, interval = merge(shards.pop(), none if not shards else shards.pop())
-    while shards:
-        merged, interval = merge(merged, shards.pop())
-    whole = merged.order + length <= ends[piece[merged.order]]
+    end = np.repeat(ends, sizes)
+    full = np.flatnonzero(np.arange(len(data)) + block <= end)
+    _, symbol, count = np.unique(W.byte_range_hashes(data, full, full + block), return_inverse=True, return_counts=True)
+    again = np.zeros(len(data), bool)
+    again[full] = count[symbol] > 1
+    window, blocks = _candidates(again, end, length)
     repeated = np.zeros(len(data), bool)
-    repeated[merged.order[whole]] = np.bincount(interval)[interval[whole]] > 1
+    at = np.flatnonzero(blocks)
+    if len(at):
+        symbols = symbol[blocks[full]]
+        number = np.full(len(data) + block, -1)
+        number[at] = np.arange(len(at))
+        following = np.where(at + block < end[at], number[at + block], -1)
+        preceding = np.full(len(at), -1)
+        preceding[following[following >= 0]] = np.flatnonzero(following >= 0)
+        edges = np.searchsorted(at, ends)
+        cuts = [0]
+        for edge in edges.tolist():
+            if edge - cuts[-1] >= shard_bytes or edge == len(at) > cuts[-1]:
+                cuts.append(edge)
+        if len(cuts) == 2:
+            cuts.insert(1, int(edges[np.searchsorted(edges, len(at) // 2)]))
+        shards = [transform(symbols, following, preceding, lo, hi) for lo, hi in zip(cuts[:-1], cuts[1:])]
+        merged, interval = merge(shards.pop(), shards.pop())
+        while shards:
+            merged, interval = merge(merged, shards.pop())
+        whole = window[at[merged.order]]
+        repeated[at[merged.order[whole]]] = np.bincount(interval)[interval[whole]] > 1
     return [repeated[a:b - length + 1] for a, b in zip(starts, ends)]
 
 
