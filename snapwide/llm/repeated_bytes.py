@@ -212,7 +212,7 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     windows = stage(texts.mapInArrow(hashes, "bin long, piece long, low long, window long"), "windows")
     repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     place = F.row_number().over(Window.partitionBy("bin", "piece").orderBy("low"))
-    return (join_counted(windows, repeated, ["window"]).withColumn("run", F.col("low") - place)
+    return (join_counted(windows, repeated, ["window"], how="left_semi").withColumn("run", F.col("low") - place)
             .groupBy("bin", "piece", "run").agg(F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("run"))
 
 

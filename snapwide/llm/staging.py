@@ -23,17 +23,19 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], max_hot: int = 10_000) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], max_hot: int = 10_000,
+                 how: str = "inner") -> DataFrame:
     """``rows`` joined with a stored ``table`` that has one row per key, and in
-    ``copies`` how many of the rows carry it.
+    ``copies`` how many of the rows carry it. With ``how`` "left_semi" the table
+    only says which rows stay.
 
     Keys of more than 1 / ``max_hot`` of all rows, of which there are fewer
     than ``max_hot``, are joined by broadcast, so their rows stay where they
     are. Only rows of other keys are shuffled."""
     is_hot = F.col("copies") * max_hot > rows.count()
     hot = table.where(is_hot)
-    rest = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti").join(table.where(~is_hot), keys)
-    return rows.join(F.broadcast(hot), keys).unionByName(rest).drop("copies")
+    rest = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti").join(table.where(~is_hot), keys, how)
+    return rows.join(F.broadcast(hot), keys, how).unionByName(rest).drop("copies")
 
 
 def only_marked(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
