@@ -40,7 +40,6 @@ def main(argv: list[str] | None = None) -> int:
     changed = sub.add_parser("refresh-changed", help="rebuild only changed clients")
     changed.add_argument("sources")
     changed.add_argument("target")
-    changed.add_argument("--since", required=True)
     changed.add_argument("--run-ts")
     delta = sub.add_parser("delta", help="write the change set of the two newest versions")
     delta.add_argument("target")
@@ -82,8 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         print(T.refresh_snapshot(spark, src, args.target, _ts(args.run_ts)))
     elif args.command == "refresh-changed":
-        print(T.refresh_changed_clients(spark, src, args.target, _ts(args.since),
-                                        _ts(args.run_ts)))
+        print(T.refresh_changed_clients(spark, src, args.target, _ts(args.run_ts)))
     elif args.command == "export-lanes":
         run_ts = _ts(args.run_ts) or T.run_instant(spark)
         path = T.export_lanes(P.client_position_snapshot(src, run_ts), args.target, run_ts)

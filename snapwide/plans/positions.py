@@ -116,6 +116,21 @@ def service_team_rollup(src: SourceTables,
     return team_strings(active_team_relations(src, settings), settings)
 
 
+def team_string_widths(src: SourceTables, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per client, how many UTF-8 bytes each of its team strings takes:
+    ``user_id_bytes``, ``login_id_bytes`` and ``user_name_bytes``. They are
+    added up from the members' values; no string is built."""
+    sep = len(settings.separator.encode())
+
+    def width(col: str) -> Column:
+        members = F.greatest(F.count(col), F.lit(1))
+        size = F.coalesce(F.sum(F.octet_length(F.col(col).cast("string"))), F.lit(0))
+        return (size + (members + 1) * sep).cast("bigint").alias(f"{col}_bytes")
+
+    return active_team_relations(src, settings).groupBy("client_id").agg(
+        width("user_id"), width("login_id"), width("user_name"))
+
+
 # ------------------------------------------------------------- accounts
 
 def client_accounts(src: SourceTables) -> DataFrame:

@@ -20,7 +20,7 @@ from snapwide.operators.relational import enrich, first_per_key
 from snapwide.operators.skew import equi_join
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings, hot_table,
                                       active_team_relations, client_accounts,
-                                      client_level_stages, service_team_rollup)
+                                      client_level_stages, service_team_rollup, team_string_widths)
 from snapwide.sources.tables import SourceTables
 
 STAGES = ["accounts", "contact", "branch", "advisor_id", "advisor", "status",
@@ -247,13 +247,8 @@ def team_string_width_check(src: SourceTables, max_bytes: int | None = None,
     """Clients whose team strings exceed the column width in UTF-8 bytes,
     and whether the snapshot build would fail on them."""
     limit = settings.team_string_bytes if max_bytes is None else max_bytes
-    teams = service_team_rollup(src, settings).select(
-        "client_id",
-        F.octet_length("user_id_str").cast("bigint").alias("user_id_bytes"),
-        F.octet_length("login_id_str").cast("bigint").alias("login_id_bytes"),
-        F.octet_length("user_name_str").cast("bigint").alias("user_name_bytes"))
-    wide = teams.where((F.col("user_id_bytes") > limit) | (F.col("login_id_bytes") > limit)
-                       | (F.col("user_name_bytes") > limit))
+    wide = team_string_widths(src, settings).where((F.col("user_id_bytes") > limit) | (F.col("login_id_bytes") > limit)
+        | (F.col("user_name_bytes") > limit))
     positioned = clients_with_positions(src, settings).select(
         F.col("client_id").alias("_pc"), F.lit(True).alias("_in"))
     joined = equi_join(wide, positioned, "client_id", "_pc", how="left")

@@ -15,11 +15,14 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import TEAM_COLUMNS
 from snapwide.operators.skew import hot_keys
 from snapwide.operators.updates import update_tuple_lookup
-from snapwide.plans.incremental import DOCUMENT_COLUMNS, incremental_snapshot, snapshot_delta
+from snapwide.plans.incremental import (DOCUMENT_COLUMNS, changed_clients, client_fingerprints,
+                                        incremental_snapshot, snapshot_delta)
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_position_snapshot, service_team_rollup)
-from snapwide.sources.storage import (cluster_by_key, new_version_path, publish_version,
-                                      read_current, recent_versions, write_version)
+from snapwide.session import new_stage_path
+from snapwide.sources.storage import (cluster_by_key, create_table_as, current_version,
+                                      new_version_path, publish_version, read_current,
+                                      recent_versions, write_version)
 from snapwide.sources.tables import SourceTables
 
 # The daily job's interval: the start of the run's day plus 1.175 days.
@@ -39,6 +42,18 @@ def run_instant(spark: SparkSession) -> dt.datetime:
                      ).first()[0]
 
 
+def _fingerprint_path(root: str, version_path: str) -> str:
+    return f"{root.rstrip('/')}/_fingerprints/{version_path.rsplit('/', 1)[-1]}"
+
+
+def _store_fingerprints(src: SourceTables, root: str, version_path: str,
+                        settings: BuildSettings) -> DataFrame:
+    """Store what a version's clients are made from. This comes before the
+    version's rows are made: should the sources change in between, the next
+    refresh rebuilds some clients once more, and misses none."""
+    return create_table_as(client_fingerprints(src, settings), _fingerprint_path(root, version_path))
+
+
 def refresh_snapshot(spark: SparkSession, src: SourceTables, root: str,
                      run_ts: dt.datetime | None = None,
                      settings: BuildSettings = DEFAULT_SETTINGS,
@@ -51,8 +66,9 @@ def refresh_snapshot(spark: SparkSession, src: SourceTables, root: str,
     Equal inputs and ``run_ts`` give equal rows. Returns the new version's
     path; ``view_name`` (if set) is pointed at it for this session."""
     ts = run_ts or run_instant(spark)
-    snap = client_position_snapshot(src, ts, settings)
-    path = write_version(snap, root, ts)
+    path = new_version_path(root, ts)
+    _store_fingerprints(src, root, path, settings)
+    write_version(client_position_snapshot(src, ts, settings), root, ts, path=path)
     if view_name:
         spark.read.parquet(path).createOrReplaceTempView(view_name)
     return path
@@ -141,16 +157,24 @@ def refresh_team_strings(positions: DataFrame, src: SourceTables,
 
 
 def refresh_changed_clients(spark: SparkSession, src: SourceTables, root: str,
-                            since: dt.datetime, run_ts: dt.datetime | None = None,
+                            run_ts: dt.datetime | None = None,
                             settings: BuildSettings = DEFAULT_SETTINGS) -> str:
-    """Publish a new version of the refreshed table at ``root`` in which
-    only clients with source rows written at or after ``since`` are rebuilt
-    (see :func:`snapwide.plans.incremental.incremental_snapshot`). ``root``
-    must already hold a published version."""
+    """Publish a new version of the refreshed table at ``root`` in which only
+    clients are rebuilt whose source rows, or the branches, staff and
+    securities they refer to, differ from those of the current version.
+
+    ``root`` must hold a version published by :func:`refresh_snapshot` or by
+    this function, with the same ``settings``."""
     ts = run_ts or run_instant(spark)
-    stored = read_current(spark, root)
-    merged = incremental_snapshot(stored, src, since, ts, settings)
-    return write_version(merged, root, ts)
+    current = current_version(spark, root)
+    if current is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    path = new_version_path(root, ts)
+    now = _store_fingerprints(src, root, path, settings)
+    before = spark.read.parquet(_fingerprint_path(root, current))
+    clients = create_table_as(changed_clients(before, now), new_stage_path(spark, "changed-clients"))
+    merged = incremental_snapshot(spark.read.parquet(current), src, clients, ts, settings)
+    return write_version(merged, root, ts, path=path)
 
 
 def delta_since_previous(spark: SparkSession, root: str) -> DataFrame:

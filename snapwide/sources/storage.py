@@ -136,13 +136,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
-                  partition_by: Sequence[str] = (), batch_epoch: int | None = None) -> str:
-    """Write ``df`` as a new version of ``root`` and publish it.
+                  partition_by: Sequence[str] = (), batch_epoch: int | None = None,
+                  path: str | None = None) -> str:
+    """Write ``df`` as a new version of ``root`` and publish it. ``path`` names
+    the version's folder (from :func:`new_version_path`) if chosen already.
 
     The data write must complete (its job commit) before the version is
     published; if it fails, nothing is published and the previous version
     stays current. Returns the new version's path."""
-    path = new_version_path(root, run_ts)
+    path = path or new_version_path(root, run_ts)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -56,6 +56,11 @@ def test_summaries_do_not_expand_holdings_per_account(src):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_width_check_builds_no_strings(src):
+    assert "listagg" in _plan(P.service_team_rollup(src)).lower()
+    assert "listagg" not in _plan(R.team_string_width_check(src)).lower()
+
+
 def test_positions_are_neither_sorted_nor_shuffled(src):
     import datetime as dt
     lines = _plan(P.client_position_snapshot(src, dt.datetime(2027, 1, 9, 4, 12))).splitlines()

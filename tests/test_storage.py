@@ -101,19 +101,42 @@ def test_create_copy_and_drop(spark, scratch_dir):
     assert not {"stage_a", "stage_b"} & {t.name for t in spark.catalog.listTables()}
 
 
-def test_refresh_changed_clients(spark, scratch_dir):
-    root = f"{scratch_dir}/positions"
+def _changed(rows, change):
+    rows = copy.deepcopy(rows)
+    change(rows)
+    return rows
+
+
+@pytest.mark.parametrize("change,clients", [
+    (lambda r: r["holdings"].append({**r["holdings"][2], "stock_code": "B"}), {2}),
+    (lambda r: r["holdings"].pop(0), {1}),
+    (lambda r: r["organizations"][1].update(organization_name="West"), {1}),
+    (lambda r: r["staff"][2].update(rec_status="0"), {1, 2}),
+    (lambda r: r["fund_accounts"].pop(2), {2}),
+    (lambda r: r["securities"][1].update(stock_name="Gamma"), {1, 3}),
+    (lambda r: r["client_info"][0].update(phonecode=None, email="tel1"), {1}),
+    (lambda r: [t.reverse() for t in r.values()], set()),
+], ids=["holding added", "holding deleted", "branch renamed", "staff left", "account closed",
+        "security renamed", "value moved", "rows reordered"])
+def test_changed_clients(spark, change, clients):
+    from snapwide.plans.incremental import changed_clients, client_fingerprints
     rows = golden_rows()
+    earlier, src = make_sources(spark, rows), make_sources(spark, _changed(rows, change))
+    found = changed_clients(client_fingerprints(earlier), client_fingerprints(src))
+    assert {r.client_id for r in found.collect()} == clients
+
+
+def test_refresh_changed_clients(spark, scratch_dir):
+    def change(rows):
+        rows["holdings"].pop(0)
+        rows["organizations"][1].update(organization_name="West")
+        rows["staff"][2].update(rec_status="0")
+
+    root, rows = f"{scratch_dir}/positions", golden_rows()
     T.refresh_snapshot(spark, make_sources(spark, rows), root, RUN)
-    changed = copy.deepcopy(rows)
-    later = dt.datetime(2027, 1, 9, 8, 0)
-    changed["holdings"].append({"client_id": 2, "fund_account": 201, "exchange_type": "1",
-                                "stock_account": "A000000002", "stock_code": "B",
-                                "init_date": later, "update_time": later})
-    src = make_sources(spark, changed)
-    T.refresh_changed_clients(spark, src, root, since=later, run_ts=RUN)
-    full = P.client_position_snapshot(src, RUN, P.BuildSettings(skew=None))
-    assert _rows(T.current_snapshot(spark, root)) == _rows(full)
+    src = make_sources(spark, _changed(rows, change))
+    T.refresh_changed_clients(spark, src, root, run_ts=RUN)
+    assert _rows(T.current_snapshot(spark, root)) == _rows(P.client_position_snapshot(src, RUN))
 
 
 def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch_dir):
