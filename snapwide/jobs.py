@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, number_as_stored
+from snapwide.plans import cleaning as K
 from snapwide.plans import history as H
 from snapwide.plans import incremental as I
 from snapwide.plans import organizations as O
@@ -27,7 +28,7 @@ from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
 from snapwide.operators.schema import BASE_SCHEMA, TEAM_SCHEMA
 from snapwide.session import default_table_path
-from snapwide.sources.storage import read_bucketed, store_result
+from snapwide.sources.storage import new_version_path, read_bucketed, store_result
 from snapwide.sources.tables import load_sources, read_history
 
 RUN_TS = dt.datetime.fromisoformat(SCHEDULED_RUN_TS)
@@ -265,3 +266,10 @@ def client_holding_periods(spark: SparkSession, folder: str) -> DataFrame:
 def organization_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Assets under each organisation and all those below it."""
     return O.organization_assets(load_sources(spark, folder))
+
+
+def clean_position_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean copies of the source tables and the rows set aside; return
+    how many rows were set aside, by table, reason and key."""
+    root = default_table_path(spark, "clean_sources", folder)
+    return K.clean_sources(load_sources(spark, folder), new_version_path(root))
