@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,10 +161,11 @@ def store_result(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
 
 # ------------------------------------------------------- bucketed versions
 #
-# A bucketed versioned table splits rows by a hash of a key into a fixed
-# number of buckets, and versions each bucket on its own. An update that
-# touches few keys rewrites only their buckets; one append to the bucket
-# log publishes all buckets of an update together.
+# A bucketed versioned table splits rows by a hash of a key into buckets and
+# versions each bucket on its own. An update that touches few keys rewrites
+# only their buckets; one append to the bucket log publishes all buckets of an
+# update together. The log also keeps the number of buckets and their rows. A
+# table that has outgrown its buckets is written anew with more of them.
 
 BUCKET = "_bucket"
 BUCKET_LOG = "_bucket_versions"
@@ -174,7 +175,11 @@ _BUCKET_LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("batch_epoch", T.LongType(), True),
     T.StructField("version", T.StringType(), False),
+    T.StructField("buckets", T.IntegerType(), False),
+    T.StructField("rows", T.LongType(), False),
 ])
+#: Rows of a bucket above which a table gets more buckets: a few GB of wide rows.
+BUCKET_ROWS = 5_000_000
 
 
 def bucket_of(key: str, buckets: int):
@@ -194,18 +199,36 @@ def _bucket_log(spark: SparkSession, root: str) -> DataFrame | None:
     return log
 
 
-def current_buckets(spark: SparkSession, root: str,
-                    only: list[int] | None = None) -> dict[int, str | None]:
-    """Current path of every bucket (``None`` for an empty bucket). The log
-    holds one row per bucket per update, so this reads a small table."""
+def _current_entries(spark: SparkSession, root: str, only: list[int] | None = None) -> list[Row]:
+    """The newest log entry of every bucket, or of some. Entries made when the
+    table had fewer buckets are void. The log holds one row per bucket per
+    update, so this reads a small table."""
     log = _bucket_log(spark, root)
     if log is None:
-        return {}
+        return []
     if only is not None:
         log = log.where(F.col("bucket").isin(only))
-    latest = log.groupBy("bucket").agg(
-        F.max_by("path", F.struct("committed_at", "version")).alias("path"))
-    return {r.bucket: r.path for r in latest.collect()}
+    entries = log.groupBy("buckets", "bucket").agg(
+        F.max_by(F.struct("path", "rows"), F.struct("committed_at", "version")).alias("entry")).collect()
+    count = max((e.buckets for e in entries), default=0)
+    return [e for e in entries if e.buckets == count]
+
+
+def current_buckets(spark: SparkSession, root: str,
+                    only: list[int] | None = None) -> dict[int, str | None]:
+    """Current path of every bucket (``None`` for an empty bucket)."""
+    return {e.bucket: e.entry.path for e in _current_entries(spark, root, only)}
+
+
+def buckets_needed(spark: SparkSession, root: str, first: int, bucket_rows: int = BUCKET_ROWS) -> tuple[int, int]:
+    """How many buckets the table at ``root`` has, and how many it should have:
+    ``first`` for a new table, and twice as many whenever they hold more than
+    ``bucket_rows`` rows on average."""
+    entries = _current_entries(spark, root)
+    rows, count = sum(e.entry.rows for e in entries), len(entries) or first
+    while rows > count * bucket_rows:
+        count *= 2
+    return len(entries), count
 
 
 def read_bucketed(spark: SparkSession, root: str, schema: T.StructType,
@@ -226,7 +249,7 @@ def bucket_epoch_published(spark: SparkSession, root: str, batch_epoch: int) ->
 def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
                    replace: list[int] | None = None, batch_epoch: int | None = None) -> str:
     """Write ``df`` as the new content of the buckets in ``replace`` (all
-    buckets when ``None``) and publish them in one step. ``df`` must hold
+    buckets when ``None``, as a change of their number needs) and publish them in one step. ``df`` must hold
     every row those buckets should keep; a listed bucket without rows
     becomes empty. Returns the version folder."""
     spark = df.sparkSession
@@ -239,13 +262,13 @@ def write_bucketed(df: DataFrame, root: str, key: str, buckets: int,
     staged = (df.withColumn(BUCKET, bucket_of(key, buckets))
               .repartitionByRange(F.col(BUCKET), F.col(key), row_hash))
     staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
-    written = {r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(path)
-               .select(BUCKET).distinct().collect()}
+    written = {r[0]: r[1] for r in spark.read.schema(f"{BUCKET} int").parquet(path)
+               .groupBy(BUCKET).count().collect()}
     targets = list(range(buckets)) if replace is None else sorted(set(replace))
     now = _utc_now()
     version = path.rsplit("/", 1)[-1]
-    entries = [(b, f"{path}/{BUCKET}={b}" if b in written else None, now, batch_epoch, version)
-               for b in targets]
+    entries = [(b, f"{path}/{BUCKET}={b}" if b in written else None, now, batch_epoch, version, buckets,
+                written.get(b, 0)) for b in targets]
     (spark.createDataFrame(entries, _BUCKET_LOG_SCHEMA).coalesce(1).write.mode("append")
      .parquet(f"{root.rstrip('/')}/{BUCKET_LOG}"))
     return path

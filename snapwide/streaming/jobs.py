@@ -30,8 +30,8 @@ from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_level_stages, hot_table, position_rows,
                                       team_strings)
 from snapwide.session import new_stage_path
-from snapwide.sources.storage import (BUCKET, bucket_epoch_published, bucket_of,
-                                      read_bucketed, write_bucketed)
+from snapwide.sources.storage import (BUCKET, BUCKET_ROWS, bucket_epoch_published, bucket_of,
+                                      buckets_needed, read_bucketed, write_bucketed)
 from snapwide.sources.tables import SourceTables, read_source_stream
 
 # Name of a stream's checkpoint folder inside its output root.
@@ -121,39 +121,46 @@ def upsert_by_key(current: DataFrame | None, changes: DataFrame, key: str) -> Da
 
 
 def _upsert_buckets(spark: SparkSession, root: str, schema, changes: DataFrame,
-                    apply, epoch: int, buckets: int) -> None:
+                    apply, epoch: int, buckets: int, bucket_rows: int) -> None:
     """Rewrite only the buckets of the keys in ``changes`` and publish them
-    under ``epoch``; a replayed epoch is skipped."""
+    under ``epoch``; a replayed epoch is skipped. A new table starts with
+    ``buckets`` buckets. One that has outgrown them is written anew with more.
+
+    The changes are staged first, so the stream's joins and state run once."""
     if bucket_epoch_published(spark, root, epoch):
         return
-    keyed = changes.withColumn(BUCKET, bucket_of("client_id", buckets))
-    affected = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    changes = _stage(spark, changes, "team-changes")
+    present, count = buckets_needed(spark, root, buckets, bucket_rows)
+    affected = [r[0] for r in changes.select(bucket_of("client_id", count).alias(BUCKET)).distinct().collect()]
     if not affected:
         return
-    current = read_bucketed(spark, root, schema, only=affected)
-    write_bucketed(apply(current, changes), root, "client_id", buckets,
-                   replace=affected, batch_epoch=epoch)
+    replace = affected if present == count else None
+    current = read_bucketed(spark, root, schema, only=replace)
+    write_bucketed(apply(current, changes), root, "client_id", count,
+                   replace=replace, batch_epoch=epoch)
 
 
 def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
                         table_root: str, checkpoint_path: str,
                         settings: BuildSettings = DEFAULT_SETTINGS,
                         once: bool = True, buckets: int = 64,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        bucket_rows: int = BUCKET_ROWS) -> StreamingQuery:
     """Keep one row of team strings per client in the bucketed versioned
     table at ``table_root``, upserting the clients each micro-batch changes.
 
     The aggregation emits a client's complete current strings whenever it
     changes (update mode). Each micro-batch rewrites only the buckets of
     those clients and publishes them together; a replayed micro-batch finds
-    its buckets already published and skips."""
+    its buckets already published and skips. A new table gets ``buckets``
+    buckets, and more as they come to hold over ``bucket_rows`` rows each."""
     teams = _stream_teams(spark, src, folder, settings, max_files_per_trigger)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)
         _upsert_buckets(spark, table_root, TEAM_SCHEMA, changes,
                         lambda current, ch: upsert_by_key(current, ch, "client_id"),
-                        epoch, buckets)
+                        epoch, buckets, bucket_rows)
 
     writer = (teams.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(upsert))
@@ -177,26 +184,29 @@ def apply_team_changes(positions: DataFrame, changes: DataFrame,
 
 def store_positions_bucketed(positions: DataFrame, root: str, buckets: int = 64) -> str:
     """Store a position table as a bucketed versioned table by client, the
-    layout :func:`start_team_updates` updates."""
+    layout :func:`start_team_updates` updates. Should the rows need more
+    buckets, the first update makes them."""
     return write_bucketed(positions, root, "client_id", buckets)
 
 
 def start_team_updates(spark: SparkSession, src: SourceTables, folder: str,
                        positions_root: str, checkpoint_path: str,
                        settings: BuildSettings = DEFAULT_SETTINGS,
-                       once: bool = True, buckets: int = 64,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       once: bool = True, max_files_per_trigger: int | None = None,
+                       bucket_rows: int = BUCKET_ROWS) -> StreamingQuery:
     """Apply team changes from the relations stream to the stored position
     table at ``positions_root`` (bucketed by client, see
     :func:`store_positions_bucketed`): each micro-batch rewrites only the
-    buckets holding affected clients and publishes them together."""
+    buckets holding affected clients and publishes them together. The number
+    of buckets is the table's own; it doubles when they hold over
+    ``bucket_rows`` rows each."""
     teams = _stream_teams(spark, src, folder, settings, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)
         _upsert_buckets(spark, positions_root, POSITION_SCHEMA, changes,
                         lambda current, ch: apply_team_changes(current, ch, settings),
-                        epoch, buckets)
+                        epoch, 1, bucket_rows)
 
     writer = (teams.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(apply))

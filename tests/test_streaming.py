@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapwide.plans import positions as P
 from snapwide.operators.schema import POSITION_SCHEMA, TEAM_COLUMNS, TEAM_SCHEMA
-from snapwide.sources.storage import read_bucketed
+from snapwide.sources.storage import current_buckets, read_bucketed
 from snapwide.sources.tables import SOURCE_SCHEMAS, load_sources, table_path
 from snapwide.streaming import jobs as S
 
@@ -76,8 +76,7 @@ def test_team_updates_over_several_micro_batches(spark, data_root, scratch_dir):
     root, ck = f"{scratch_dir}/positions", f"{scratch_dir}/ck"
     blank = {c: F.lit(None).cast("string") for c in TEAM_COLUMNS}
     S.store_positions_bucketed(snap.withColumns(blank), root, buckets=8)
-    query = S.start_team_updates(spark, src, folder, root, ck, buckets=8,
-                                 max_files_per_trigger=1)
+    query = S.start_team_updates(spark, src, folder, root, ck, max_files_per_trigger=1)
     assert len(query.recentProgress) >= 2
     assert _rows(read_bucketed(spark, root, POSITION_SCHEMA)) == _rows(snap)
 
@@ -118,3 +117,27 @@ def test_position_stream_reads_folder_tables(spark, data_root, scratch_dir):
     src = load_sources(spark, folder)
     S.start_position_rows(spark, src, folder, out, ck)
     assert _rows(spark.read.parquet(out)) == _rows(P.position_base_join(src))
+
+
+def test_team_table_gets_more_buckets_as_it_grows(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    later, rest = _split_copy(f"{data_root}/sf0.001", folder, "service_relations")
+    src = load_sources(spark, folder)
+    root, ck = f"{scratch_dir}/teams", f"{scratch_dir}/ck"
+
+    def run():
+        S.start_service_teams(spark, src, folder, root, ck, buckets=2, bucket_rows=10)
+        return current_buckets(spark, root)
+
+    assert len(run()) == 2
+    few = rest.slice(0, 1)
+    pq.write_table(few, later)
+    grown = run()
+    rows = read_bucketed(spark, root, TEAM_SCHEMA).count()
+    assert len(grown) > 2 and rows <= 10 * len(grown)
+    pq.write_table(few, f"{folder}/service_relations-0003.parquet")
+    after = run()
+    assert len({b for b in grown if after[b] != grown[b]}) == 1, "one client's change rewrites one bucket"
+    pq.write_table(rest.slice(1), f"{folder}/service_relations-0004.parquet")
+    run()
+    assert _rows(read_bucketed(spark, root, TEAM_SCHEMA)) == _rows(P.service_team_rollup(load_sources(spark, folder)))
