@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, number_as_stored
+from snapwide.plans import advisors as A
 from snapwide.plans import cleaning as K
 from snapwide.plans import history as H
 from snapwide.plans import incremental as I
@@ -26,9 +27,9 @@ from snapwide.plans import tables as T
 from snapwide.streaming import changes as C
 from snapwide.streaming import jobs as S
 from snapwide.plans.sql import SCHEDULED_RUN_TS
-from snapwide.operators.schema import BASE_SCHEMA, TEAM_SCHEMA
+from snapwide.operators.schema import BASE_SCHEMA, POSITION_SCHEMA, TEAM_SCHEMA
 from snapwide.session import default_table_path
-from snapwide.sources.storage import new_version_path, read_bucketed, store_result
+from snapwide.sources.storage import new_version_path, read_bucketed, store_result, write_version
 from snapwide.sources.tables import load_sources, read_history
 
 RUN_TS = dt.datetime.fromisoformat(SCHEDULED_RUN_TS)
@@ -205,13 +206,11 @@ def export_position_lanes(spark: SparkSession, folder: str) -> DataFrame:
     return T.lane_report(spark.read.parquet(path))
 
 
-def update_team_strings(spark: SparkSession, positions_path: str, folder: str) -> DataFrame:
-    """Reset the team strings of the position table stored at
-    ``positions_path``; store and return the result as a new snapshot."""
-    positions = spark.read.parquet(positions_path)
-    updated = T.refresh_team_strings(positions, load_sources(spark, folder))
-    return store_result(updated, default_table_path(spark, "client_positions_team_update",
-                                                    folder))
+def update_team_strings(spark: SparkSession, positions_root: str, folder: str) -> DataFrame:
+    """Reset the team strings of the position table at ``positions_root``,
+    stored by client; publish the result as its next version and return it."""
+    path = T.update_stored_teams(spark, load_sources(spark, folder), positions_root)
+    return spark.read.parquet(path).select(*POSITION_SCHEMA.names)
 
 
 # ------------------------------------------------------------- streams
@@ -273,3 +272,12 @@ def clean_position_sources(spark: SparkSession, folder: str) -> DataFrame:
     how many rows were set aside, by table, reason and key."""
     root = default_table_path(spark, "clean_sources", folder)
     return K.clean_sources(load_sources(spark, folder), new_version_path(root))
+
+
+def assign_client_advisors(spark: SparkSession, folder: str) -> DataFrame:
+    """Give clients without an active main advisor a new one; store the updated
+    advisor table and return the new assignments."""
+    src = load_sources(spark, folder)
+    assigned = A.assign_advisors(src)
+    write_version(A.updated_advisors(src, assigned, RUN_TS), default_table_path(spark, "client_advisor", folder), RUN_TS)
+    return assigned

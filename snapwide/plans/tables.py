@@ -20,9 +20,10 @@ from snapwide.plans.incremental import (DOCUMENT_COLUMNS, changed_clients, clien
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_position_snapshot, service_team_rollup)
 from snapwide.session import new_stage_path
-from snapwide.sources.storage import (cluster_by_key, create_table_as, current_version,
-                                      new_version_path, publish_version, read_current,
-                                      recent_versions, write_version)
+from snapwide.sources.storage import (LaidOut, cluster_by_key, create_table_as, current_version,
+                                      new_version_path, place_by_key, publish_version,
+                                      read_current, read_laid_out, recent_versions,
+                                      write_laid_out, write_version)
 from snapwide.sources.tables import SourceTables
 
 # The daily job's interval: the start of the run's day plus 1.175 days.
@@ -149,13 +150,51 @@ def refresh_team_strings(positions: DataFrame, src: SourceTables,
 
     The omnibus client owns a large share of position rows, so its rows are
     spread over sub-keys found from the positions table itself."""
-    teams = service_team_rollup(src, settings)
     hot = hot_keys(positions, "client_id", settings.skew) if settings.skew else None
+    return _with_teams(positions, service_team_rollup(src, settings), settings, hot)
+
+
+def _with_teams(positions: DataFrame, teams: DataFrame, settings: BuildSettings,
+                hot: DataFrame | None = None) -> DataFrame:
     updated = update_tuple_lookup(positions, teams, "client_id", TEAM_COLUMNS, hot=hot)
     width = settings.team_string_bytes
     return updated.withColumns({c: enforce_width(c, width, c) for c in TEAM_COLUMNS})
 
 
+def store_positions_by_client(positions: DataFrame, root: str, run_ts: dt.datetime | None = None,
+                              clusters: int | None = None,
+                              settings: BuildSettings = DEFAULT_SETTINGS) -> str:
+    """Store position rows as a new version of ``root``, laid out by client for
+    :func:`update_stored_teams`. ``positions`` should be a stored table: its
+    heavy clients are counted first. ``clusters`` (by default the number of
+    shuffle partitions) should make one cluster a few hundred MB."""
+    n = clusters or int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(positions, "client_id", settings.skew) if settings.skew else None
+    return write_laid_out(place_by_key(positions, "client_id", n, hot), root, "client_id", n, run_ts)
+
+
+def laid_out_team_update(stored: LaidOut, src: SourceTables,
+                         settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """As :func:`refresh_team_strings`, for a table laid out by client. No
+    position row is shuffled: the teams are dealt to the clusters, and those of
+    the few clients whose rows are spread go to every task."""
+    teams = service_team_rollup(src, settings)
+    clustered = _with_teams(stored.clustered, teams.repartition(stored.clusters, "client_id"), settings)
+    heavy = teams.join(F.broadcast(stored.spread.select("client_id").distinct()), "client_id", "left_semi")
+    return clustered.unionByName(_with_teams(stored.spread, F.broadcast(heavy), settings))
+
+
+def update_stored_teams(spark: SparkSession, src: SourceTables, root: str, run_ts: dt.datetime | None = None,
+                        settings: BuildSettings = DEFAULT_SETTINGS) -> str:
+    """Reset the team strings of the position table at ``root``, stored by
+    :func:`store_positions_by_client`, and publish the result as its next
+    version in the same layout. Returns the version's path."""
+    stored = read_laid_out(spark, root, "client_id")
+    if stored is None:
+        raise FileNotFoundError(f"no table laid out by client under {root}")
+    return write_laid_out(laid_out_team_update(stored, src, settings), root, "client_id", stored.clusters, run_ts)
+
+
 def refresh_changed_clients(spark: SparkSession, src: SourceTables, root: str,
                             run_ts: dt.datetime | None = None,
                             settings: BuildSettings = DEFAULT_SETTINGS) -> str:

@@ -12,13 +12,17 @@ until the owner of the storage expires them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapwide.operators.skew import HOT_KEY, HOT_SPLITS, SALT
+
 VERSION_LOG = "_versions"
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
@@ -26,6 +30,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("run_ts", T.TimestampNTZType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("batch_epoch", T.LongType(), True),
+    T.StructField("clusters", T.IntegerType(), True),
 ])
 
 
@@ -79,12 +84,13 @@ def new_version_path(root: str, run_ts: dt.datetime | None = None) -> str:
 
 def publish_version(spark: SparkSession, root: str, path: str,
                     run_ts: dt.datetime | None = None,
-                    batch_epoch: int | None = None) -> None:
+                    batch_epoch: int | None = None, clusters: int | None = None) -> None:
     """Make the completely written ``path`` the current version of ``root``.
-    ``batch_epoch`` records the stream micro-batch that produced it."""
+    ``batch_epoch`` records the stream micro-batch that produced it,
+    ``clusters`` the layout of a table that :func:`write_laid_out` stored."""
     entry = spark.createDataFrame(
         [(path.rstrip("/").rsplit("/", 1)[-1], path, run_ts, _utc_now(),
-          batch_epoch)],
+          batch_epoch, clusters)],
         _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSION_LOG}")
 
@@ -101,12 +107,14 @@ def _version_log(spark: SparkSession, root: str) -> DataFrame | None:
     return log
 
 
+def _newest(spark: SparkSession, root: str) -> Row | None:
+    log = _version_log(spark, root)
+    return None if log is None else log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest published version of ``root``, if any."""
-    log = _version_log(spark, root)
-    if log is None:
-        return None
-    newest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    newest = _newest(spark, root)
     return None if newest is None else newest["path"]
 
 
@@ -159,6 +167,72 @@ def store_result(df: DataFrame, root: str, run_ts: dt.datetime | None = None,
     return df.sparkSession.read.parquet(write_version(df, root, run_ts, partition_by))
 
 
+# ------------------------------------------------------------ key layout
+#
+# A laid-out table is stored so that later jobs join it on its key without
+# moving its rows. Rows of ordinary keys are clustered: one file holds all
+# rows of its keys. Keys with too many rows for one task are spread over
+# several files and marked by a 1 in the column SPREAD.
+
+SPREAD = "_spread"
+
+
+@dataclass(frozen=True)
+class LaidOut:
+    """A stored table's rows by their place in the layout. ``clustered`` joins
+    on the key without a shuffle with what has been repartitioned by it into
+    ``clusters`` partitions. ``spread`` has the rows of few, heavy keys, in
+    tasks of even size. Both have the column SPREAD."""
+
+    clustered: DataFrame
+    spread: DataFrame
+    clusters: int
+
+
+def _layout_table(path: str) -> str:
+    return "laid_out_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+
+
+def place_by_key(df: DataFrame, key: str, clusters: int, hot: DataFrame | None) -> DataFrame:
+    """Deal rows over tasks as the layout wants them, marked by SPREAD. Keys in
+    ``hot`` (from :func:`snapwide.operators.skew.hot_keys`) are spread."""
+    if hot is None:
+        marked = df.withColumns({SPREAD: F.lit(0), SALT: F.lit(0)})
+    else:
+        piece = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(HOT_SPLITS)).cast("int")
+        marked = (df.join(F.broadcast(hot), F.col(key) == F.col(HOT_KEY), "left")
+                  .withColumns({SPREAD: F.col(HOT_KEY).isNotNull().cast("int"), SALT: F.coalesce(piece, F.lit(0))}))
+    return (marked.repartitionById(clusters, F.pmod(F.pmod(F.hash(key), F.lit(clusters)) + F.col(SALT), F.lit(clusters)))
+            .select(*df.columns, SPREAD))
+
+
+def write_laid_out(placed: DataFrame, root: str, key: str, clusters: int,
+                   run_ts: dt.datetime | None = None) -> str:
+    """Store rows that lie as :func:`place_by_key` or a stored layout put them,
+    as a new version of ``root``, and publish it with its layout."""
+    path = new_version_path(root, run_ts)
+    (placed.write.mode("errorifexists").format("parquet").option("path", path)
+     .partitionBy(SPREAD).bucketBy(clusters, key).saveAsTable(_layout_table(path)))
+    publish_version(placed.sparkSession, root, path, run_ts, clusters=clusters)
+    return path
+
+
+def read_laid_out(spark: SparkSession, root: str, key: str) -> LaidOut | None:
+    """The newest version of ``root`` by its layout, or None if it has none. The
+    layout is known from the version log; a session whose catalog does not have
+    the table yet is told of it."""
+    newest = _newest(spark, root)
+    if newest is None or newest.clusters is None:
+        return None
+    rows, table = spark.read.parquet(newest.path), _layout_table(newest.path)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({SPREAD}) "
+                  f"CLUSTERED BY (`{key}`) INTO {newest.clusters} BUCKETS LOCATION '{newest.path}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return LaidOut(spark.table(table).where(F.col(SPREAD) == 0), rows.where(F.col(SPREAD) == 1), newest.clusters)
+
+
 # ------------------------------------------------------- bucketed versions
 #
 # A bucketed versioned table splits rows by a hash of a key into buckets and
