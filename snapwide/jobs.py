@@ -10,6 +10,7 @@ return the stored rows. Builds use the scheduled run instant
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from snapwide.plans import advisors as A
 from snapwide.plans import cleaning as K
 from snapwide.plans import history as H
 from snapwide.plans import incremental as I
+from snapwide.plans import masking as M
 from snapwide.plans import organizations as O
 from snapwide.plans import positions as P
 from snapwide.plans import reports as R
@@ -281,3 +283,12 @@ def assign_client_advisors(spark: SparkSession, folder: str) -> DataFrame:
     assigned = A.assign_advisors(src)
     write_version(A.updated_advisors(src, assigned, RUN_TS), default_table_path(spark, "client_advisor", folder), RUN_TS)
     return assigned
+
+
+def mask_client_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Write masked copies of all tables and return the position rows that they
+    give. The session's setting ``spark.snapwide.mask.secret`` makes later runs
+    agree with earlier ones; without it each run has a secret of its own."""
+    secret = spark.conf.get("spark.snapwide.mask.secret", None) or secrets.token_hex(32)
+    target = new_version_path(default_table_path(spark, "masked_sources", folder))
+    return P.position_base_join(load_sources(spark, M.write_masked_tables(spark, folder, target, secret)))
