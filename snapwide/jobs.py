@@ -19,6 +19,7 @@ from snapwide.functions.expressions import day_start_plus
 from snapwide.operators.numbering import assign_chunks, assign_lanes, number_as_stored
 from snapwide.plans import advisors as A
 from snapwide.plans import cleaning as K
+from snapwide.plans import co_holdings as B
 from snapwide.plans import history as H
 from snapwide.plans import incremental as I
 from snapwide.plans import masking as M
@@ -269,6 +270,12 @@ def organization_assets(spark: SparkSession, folder: str) -> DataFrame:
     return O.organization_assets(load_sources(spark, folder))
 
 
+def security_co_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which securities clients tend to hold together, and how much more often
+    than by chance."""
+    return B.security_co_holdings(load_sources(spark, folder))
+
+
 def clean_position_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean copies of the source tables and the rows set aside; return
     how many rows were set aside, by table, reason and key."""
