@@ -38,25 +38,23 @@ def _key(secret: str, column: str) -> str:
 def masked_number(value: Column, column: str, secret: str) -> Column:
     """The replacement of a bigint: a Feistel network over its 63 bits beside the
     sign, whose halves change in turn, each by a keyed hash of the other."""
-    key = F.lit(_key(secret, column))
-    low = F.lit(0xFFFFFFFF).cast("long")
+    key = _key(secret, column)
 
-    def mixed(turn: Column, half: Column) -> Column:
-        digest = F.sha2(F.concat_ws(":", key, turn, half), 256)
+    def mixed(turn: int, half: Column) -> Column:
+        digest = F.sha2(F.concat_ws(":", F.lit(f"{key}:{turn}"), half), 256)
         return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
-    def change(halves: Column, turn: Column) -> Column:
-        a, b, odd = halves["a"], halves["b"], turn % 2 == 1
-        return F.struct(F.when(odd, a.bitwiseXOR(F.shiftright(mixed(turn, b), 1))).otherwise(a).alias("a"),
-                        F.when(odd, b).otherwise(b.bitwiseXOR(mixed(turn, a))).alias("b"))
-
-    def joined(halves: Column) -> Column:
-        return F.shiftleft(halves["a"], 32).bitwiseOR(halves["b"])
-
-    bits = F.when(value < 0, F.bitwise_not(value)).otherwise(value)
-    start = F.struct(F.shiftright(bits, 32).alias("a"), bits.bitwiseAND(low).alias("b"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, change, joined)
-    return F.when(value < 0, found).otherwise(F.bitwise_not(found))
+    # All bits are set for a negative number, none for another. Plain expressions
+    # are compiled, and Spark works out each half once however often it is named.
+    sign = F.shiftright(value, 63)
+    bits = value.bitwiseXOR(sign)
+    a, b = F.shiftright(bits, 32), bits.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
+    for turn in range(1, _ROUNDS + 1):
+        if turn % 2:
+            a = a.bitwiseXOR(F.shiftright(mixed(turn, b), 1))
+        else:
+            b = b.bitwiseXOR(mixed(turn, a))
+    return F.shiftleft(a, 32).bitwiseOR(b).bitwiseXOR(F.bitwise_not(sign))
 
 
 def masked_text(value: Column, column: str, secret: str) -> Column:

@@ -58,3 +58,8 @@ def test_copies_join_as_before(spark, data_root, scratch_dir, table):
     expected = rows.withColumns({c: M.masked_number(F.col(c), c, SECRET) for c in M.NUMBERS}
                                 | {c: M.masked_text(F.col(c), origin, SECRET) for c, origin in ORIGINS.items()})
     assert _rows(P.position_base_join(load_sources(spark, copies))) == _rows(expected)
+
+
+def test_numbers_are_masked_by_compiled_code(spark):
+    masked = spark.range(3).select(M.masked_number(F.col("id"), "client_id", "made up"))
+    assert "lambda" not in masked._jdf.queryExecution().optimizedPlan().toString()
