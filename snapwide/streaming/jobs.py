@@ -26,6 +26,7 @@ from snapwide.functions.expressions import enforce_width
 from snapwide.operators.schema import (BASE_SCHEMA, POSITION_SCHEMA, TEAM_COLUMNS,
                                        TEAM_SCHEMA, conform)
 from snapwide.operators.relational import enrich, filter_codes
+from snapwide.operators.skew import PLACE, SkewSettings, deal_by_key, deal_lookup, hot_keys
 from snapwide.plans.positions import (DEFAULT_SETTINGS, BuildSettings,
                                       client_level_stages, hot_table, position_rows,
                                       team_strings)
@@ -136,8 +137,9 @@ def _upsert_buckets(spark: SparkSession, root: str, schema, changes: DataFrame,
         return
     replace = affected if present == count else None
     current = read_bucketed(spark, root, schema, only=replace)
-    write_bucketed(apply(current, changes), root, "client_id", count,
-                   replace=replace, batch_epoch=epoch)
+    hot = hot_keys(current, "client_id", SkewSettings())
+    write_bucketed(apply(current, changes, hot), root, "client_id", count,
+                   replace=replace, batch_epoch=epoch, hot=hot)
 
 
 def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
@@ -159,7 +161,7 @@ def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
     def upsert(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)
         _upsert_buckets(spark, table_root, TEAM_SCHEMA, changes,
-                        lambda current, ch: upsert_by_key(current, ch, "client_id"),
+                        lambda current, ch, _: upsert_by_key(current, ch, "client_id"),
                         epoch, buckets, bucket_rows)
 
     writer = (teams.writeStream.outputMode("update")
@@ -169,13 +171,16 @@ def start_service_teams(spark: SparkSession, src: SourceTables, folder: str,
 
 
 def apply_team_changes(positions: DataFrame, changes: DataFrame,
-                       settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+                       settings: BuildSettings = DEFAULT_SETTINGS,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Position rows whose client is in ``changes`` take its new team
-    strings (width-checked); all other rows are unchanged."""
+    strings (width-checked); all other rows are unchanged. Rows of clients in
+    ``hot`` are dealt over several tasks."""
     width = settings.team_string_bytes
     new = changes.select(F.col("client_id").alias("_changed_client"),
                          *[F.col(c).alias(f"_new_{c}") for c in TEAM_COLUMNS])
-    joined = positions.join(new, positions.client_id == new._changed_client, "left")
+    dealt = deal_by_key(positions, "client_id", hot, ["fund_account", "product_code", "elasticsearch_id"])
+    joined = dealt.join(deal_lookup(new, "_changed_client", hot), PLACE, "left")
     hit = F.col("_changed_client").isNotNull()
     values = {c: F.when(hit, enforce_width(f"_new_{c}", width, c)).otherwise(F.col(c))
               for c in TEAM_COLUMNS}
@@ -205,7 +210,7 @@ def start_team_updates(spark: SparkSession, src: SourceTables, folder: str,
     def apply(batch: DataFrame, epoch: int) -> None:
         changes = conform(batch, TEAM_SCHEMA)
         _upsert_buckets(spark, positions_root, POSITION_SCHEMA, changes,
-                        lambda current, ch: apply_team_changes(current, ch, settings),
+                        lambda current, ch, hot: apply_team_changes(current, ch, settings, hot),
                         epoch, 1, bucket_rows)
 
     writer = (teams.writeStream.outputMode("update")
