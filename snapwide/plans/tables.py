@@ -163,13 +163,18 @@ def _with_teams(positions: DataFrame, teams: DataFrame, settings: BuildSettings,
 
 def store_positions_by_client(positions: DataFrame, root: str, run_ts: dt.datetime | None = None,
                               clusters: int | None = None,
-                              settings: BuildSettings = DEFAULT_SETTINGS) -> str:
+                              settings: BuildSettings = DEFAULT_SETTINGS,
+                              sizes: DataFrame | None = None) -> str:
     """Store position rows as a new version of ``root``, laid out by client for
-    :func:`update_stored_teams`. ``positions`` should be a stored table: its
-    heavy clients are counted first. ``clusters`` (by default the number of
-    shuffle partitions) should make one cluster a few hundred MB."""
+    :func:`update_stored_teams`. Heavy clients are found from ``sizes``, the
+    number of rows per client (``client_id, _rows``). Without it they are counted
+    in ``positions``, which should then be a stored table. ``clusters`` (by default
+    the number of shuffle partitions) should make one cluster a few hundred MB."""
     n = clusters or int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(positions, "client_id", settings.skew) if settings.skew else None
+    hot = None
+    if settings.skew:
+        hot = (hot_keys(positions, "client_id", settings.skew) if sizes is None else
+               hot_keys(sizes, "client_id", settings.skew, weight="_rows"))
     return write_laid_out(place_by_key(positions, "client_id", n, hot), root, "client_id", n, run_ts)
 
 

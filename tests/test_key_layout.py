@@ -13,7 +13,7 @@ from snapwide.operators.schema import TEAM_COLUMNS
 from snapwide.operators.skew import SkewSettings
 from snapwide.plans import positions as P
 from snapwide.plans import tables as T
-from snapwide.sources.storage import SPREAD, create_table_as, current_version, read_laid_out, write_version
+from snapwide.sources.storage import SPREAD, create_table_as, current_version, read_laid_out, write_laid_out, write_version
 from snapwide.sources.tables import load_sources
 
 RUN = dt.datetime(2027, 1, 9, 4, 12)
@@ -75,6 +75,30 @@ def test_update_in_a_session_without_the_table(spark, stored):
         assert _rows(spark.read.parquet(current_version(spark, root)).drop(SPREAD)) == _rows(snap)
 
 
+def test_heavy_clients_are_known_before_their_rows_are_made(spark, stored, scratch_dir):
+    src, snap, _ = stored
+    rows, sizes = P.sized_position_snapshot(src, RUN)
+    counted = {r.client_id: r["count"] for r in snap.groupBy("client_id").count().collect()}
+    assert {r.client_id: r["_rows"] for r in sizes.collect()} == counted
+    T.store_positions_by_client(rows, scratch_dir, RUN, clusters=4, settings=SETTINGS, sizes=sizes)
+    layout = read_laid_out(spark, scratch_dir, "client_id")
+    heavy = {c for c, n in counted.items() if n >= 60}
+    assert heavy and {r.client_id for r in layout.spread.select("client_id").distinct().collect()} == heavy
+    assert _rows(layout.clustered.unionByName(layout.spread).drop(SPREAD)) == _rows(snap)
+
+
+def test_storing_leaves_the_session_as_it_was(spark, scratch_dir):
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    try:
+        # One task with rows for more files than it may keep open.
+        rows = spark.range(1000).withColumn(SPREAD, (F.col("id") % 2).cast("int")).coalesce(1)
+        path = write_laid_out(rows, scratch_dir, "id", 8)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+    finally:
+        spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(1000))
+
+
 def test_table_without_layout_is_refused(spark, stored, scratch_dir):
     write_version(spark.range(2), f"{scratch_dir}/plain")
     assert read_laid_out(spark, f"{scratch_dir}/plain", "id") is None
